@@ -41,6 +41,7 @@ def make_spark(tmp_root: str) -> SparkSession:
         .config("spark.sql.warehouse.dir", os.path.join(tmp_root, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(tmp_root, "checkpoints"))
         .config("spark.eventLog.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 

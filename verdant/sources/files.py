@@ -26,8 +26,12 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": TIMESTAMP_TEXT,
 }
 
+# Reading: an unquoted empty field is null, a quoted one ("") an empty string.
+# Spark's default null marker is the empty string, which would turn "" into
+# null too, so the marker is set to a control character that text never holds.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
