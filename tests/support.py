@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 from collections import Counter
@@ -92,6 +94,14 @@ def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) ->
     )
 
 
+def plan_text(df: DataFrame) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def assert_same_names(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None:
     names = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     assert [c.lower() for c in df.columns] == [n.lower() for n in names]
