@@ -153,17 +153,22 @@ def write_partitioned(
     path: str,
     key: str,
     fmt: str = "parquet",
-    files_per_value: int = 8,
+    files_per_value: int | None = 8,
     **options: str,
 ) -> None:
     """Write one folder per value of ``key`` (null gets its own folder).
 
-    Rows are first shuffled on the key plus a small salt: each value is written
-    by at most ``files_per_value`` tasks, which keeps file counts low without
-    letting one frequent value load a single writer.
+    By default rows are first shuffled on the key plus a small salt: each
+    value is written by at most ``files_per_value`` tasks, which keeps file
+    counts low without letting one frequent value load a single writer. With
+    ``files_per_value=None`` the rows are written as they are partitioned
+    (one file per value per task), which saves the shuffle when the input is
+    already spread over a modest number of partitions.
     """
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_value))
-    shaped = df.repartition(F.col(key), spread)
+    shaped = df
+    if files_per_value is not None:
+        spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_value))
+        shaped = df.repartition(F.col(key), spread)
     write_format(shaped, fmt, path, partition_by=[key], **options)
 
 
