@@ -77,6 +77,15 @@ CASES = [
     (classify.score_external, classify.FIXED_SCORES_SQL),
     (classify.eval_accuracy, classify.FIXED_SCORER_ACCURACY_SQL),
     (classify.eval_metrics, classify.FIXED_SCORER_METRICS_SQL),
+    (filters.filter_equals, filters.COLLEGE_EQUALS_SQL),
+    (filters.filter_and, filters.FIRST_CLASS_WOMEN_SQL),
+    (aggregates.group_avg, aggregates.HOUSING_MEANS_BY_RIVER_SQL),
+    (aggregates.union_all, aggregates.OVERLAPPING_SLICES_SQL),
+    (ordering.limit_rows, ordering.FIRST_PASSENGERS_SQL),
+    (columns.add_column, columns.PASSENGERS_WITH_FAMILY_SQL),
+    (sql.sql_group_by, sql.CLASS_MEANS_SQL),
+    (layout.repartition_table, layout.MEASUREMENT_KEYS_WITH_SPECIES_SQL),
+    (layout.coalesce_table, layout.MEASUREMENT_KEYS_WITH_SPECIES_SQL),
 ]
 
 

@@ -141,3 +141,37 @@ SELECT pclass, CAST(200 * COUNT(*) AS BIGINT) AS n_rows,
        COUNT(DISTINCT passenger_id) AS n_distinct
 FROM passengers GROUP BY pclass
 """
+
+
+def group_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean median value and mean rooms per river flag; nulls are skipped."""
+    return (
+        read_table(spark, data_dir, "housing_tracts")
+        .groupBy("CHAS")
+        .agg(F.avg("Price").alias("avg_price"), F.avg("RM").alias("avg_rooms"))
+    )
+
+
+HOUSING_MEANS_BY_RIVER_SQL = """
+SELECT CHAS, AVG(Price) AS avg_price, AVG(RM) AS avg_rooms FROM housing_tracts GROUP BY CHAS
+"""
+
+
+def union_all(spark: SparkSession, data_dir: str, site: str = "ST-0001") -> DataFrame:
+    """Two overlapping slices of the measurements appended by position.
+
+    Rows of the setosa slice that also lie in the site slice appear twice.
+    """
+    samples = read_table(spark, data_dir, "flower_samples").select(
+        "sample_id", "received_at", "site_code", "species"
+    )
+    return samples.where(F.col("species") == "setosa").union(
+        samples.where(F.col("site_code") == site)
+    )
+
+
+OVERLAPPING_SLICES_SQL = """
+SELECT sample_id, received_at, site_code, species FROM flower_samples WHERE species = 'setosa'
+UNION ALL
+SELECT sample_id, received_at, site_code, species FROM flower_samples WHERE site_code = 'ST-0001'
+"""

@@ -209,3 +209,15 @@ SELECT sample_id, received_at, sepal_length
 FROM flower_samples
 WHERE starts_with(CAST(sepal_length AS VARCHAR), '5')
 """
+
+
+def add_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers with the size of their travelling family appended."""
+    return read_table(spark, data_dir, "passengers").withColumn(
+        "family_size", F.col("sib_sp") + F.col("parch") + 1
+    )
+
+
+PASSENGERS_WITH_FAMILY_SQL = """
+SELECT *, CAST(sib_sp + parch + 1 AS INTEGER) AS family_size FROM passengers
+"""

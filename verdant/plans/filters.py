@@ -187,3 +187,27 @@ SELECT student_id, student_name, college,
        NOT (college = 'NRC') AS f_not
 FROM students
 """
+
+
+def filter_equals(spark: SparkSession, data_dir: str, college: str = "NRC") -> DataFrame:
+    """Students of one college, compared exactly and case-sensitively."""
+    return read_table(spark, data_dir, "students").where(F.col("college") == college)
+
+
+COLLEGE_EQUALS_SQL = """
+SELECT student_id, student_name, college FROM students WHERE college = 'NRC'
+"""
+
+
+def filter_and(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-class female passengers: both conditions must hold."""
+    return (
+        read_table(spark, data_dir, "passengers")
+        .where((F.col("pclass") == 1) & (F.col("sex") == "female"))
+        .select("passenger_id", "pclass", "sex", "fare")
+    )
+
+
+FIRST_CLASS_WOMEN_SQL = """
+SELECT passenger_id, pclass, sex, fare FROM passengers WHERE pclass = 1 AND sex = 'female'
+"""

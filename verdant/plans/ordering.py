@@ -51,3 +51,11 @@ SELECT sample_id, received_at, sepal_length, species FROM flower_samples
 ORDER BY sepal_length DESC NULLS LAST, sample_id, received_at
 LIMIT 5
 """
+
+
+def limit_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` passengers by id, as a preview shows them."""
+    return read_table(spark, data_dir, "passengers").orderBy("passenger_id").limit(n)
+
+
+FIRST_PASSENGERS_SQL = "SELECT * FROM passengers ORDER BY passenger_id LIMIT 5"

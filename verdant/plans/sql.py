@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verdant.tables import read_table
 
@@ -19,3 +20,30 @@ def sql_select(
 
 
 HOUSING_PROJECTION_SQL = "SELECT tract_id, CRIM, RM FROM housing_tracts"
+
+
+# Per-class means over a derived passenger view.
+CLASS_MEANS_QUERY = """
+SELECT pclass, COUNT(*) AS n_passengers, AVG(fare) AS avg_fare,
+       AVG(family_size) AS avg_family_size
+FROM {view}
+GROUP BY pclass
+"""
+
+
+def sql_group_by(
+    spark: SparkSession, data_dir: str, view_name: str = "passengers_with_family"
+) -> DataFrame:
+    """A SQL aggregate over a DataFrame derived in the API (family size)."""
+    derived = read_table(spark, data_dir, "passengers").withColumn(
+        "family_size", F.col("sib_sp") + F.col("parch") + 1
+    )
+    derived.createOrReplaceTempView(view_name)
+    return spark.sql(CLASS_MEANS_QUERY.format(view=view_name))
+
+
+CLASS_MEANS_SQL = """
+SELECT pclass, COUNT(*) AS n_passengers, AVG(fare) AS avg_fare,
+       AVG(sib_sp + parch + 1) AS avg_family_size
+FROM passengers GROUP BY pclass
+"""
