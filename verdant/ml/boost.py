@@ -166,23 +166,20 @@ def _per_class(state: DataFrame) -> DataFrame:
 def _histogram(level: DataFrame, n_classes: int, n_nodes: int, n_features: int, n_bins: int):
     """Gradient and hessian sums per class, node, feature and bin.
 
-    Sums are formed per (class, node, feature, bin), then gathered into one
-    row per (class, node, feature), so at most classes x nodes x features
-    rows reach the driver whatever the data size.
+    The result has at most classes x nodes x features x bins rows whatever
+    the data size; it reaches the driver as one Arrow table.
     """
     sums = (
         level.select("c", "node", "g", "h", F.posexplode("b").alias("f", "bin"))
         .groupBy("c", "node", "f", "bin")
         .agg(F.sum("g").alias("G"), F.sum("h").alias("H"))
-        .groupBy("c", "node", "f")
-        .agg(F.collect_list(F.struct("bin", "G", "H")).alias("cells"))
+        .toArrow()
     )
     G = np.zeros((n_classes, n_nodes, n_features, n_bins))
     H = np.zeros_like(G)
-    for r in sums.collect():
-        for cell in r["cells"]:
-            G[r["c"], r["node"], r["f"], cell["bin"]] = cell["G"]
-            H[r["c"], r["node"], r["f"], cell["bin"]] = cell["H"]
+    idx = tuple(sums.column(name).to_numpy().astype(np.int64) for name in ("c", "node", "f", "bin"))
+    G[idx] = sums.column("G").to_numpy()
+    H[idx] = sums.column("H").to_numpy()
     return G, H
 
 
