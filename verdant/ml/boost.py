@@ -238,6 +238,7 @@ def _grow_round(
     kept = [level]
     feats, thrs = [], []
     children_g = children_h = None
+    shift = 0
     for lvl in range(depth):
         G, H = _histogram(level, n_classes, 1 << lvl, n_features, n_bins)
         if len(kept) > 1:
@@ -245,6 +246,15 @@ def _grow_round(
         feat, thr, children_g, children_h = _best_splits(G, H, lam, min_child)
         feats.append(feat.tolist())
         thrs.append(thr.tolist())
+        if not (feat >= 0).any():
+            # No node splits, so deeper levels would see the same rows and
+            # split nothing either: every remaining level sends rows left.
+            for deeper in range(lvl + 1, depth):
+                feats.append(np.full((n_classes, 1 << deeper), -1).tolist())
+                thrs.append(np.zeros((n_classes, 1 << deeper), dtype=int).tolist())
+            shift = depth - 1 - lvl
+            level = level.withColumn("node", F.shiftleft(2 * F.col("node"), shift))
+            break
         chosen = [
             (int(c), int(nd), int(feat[c, nd]), int(thr[c, nd]))
             for c, nd in zip(*np.nonzero(feat >= 0))
@@ -259,7 +269,8 @@ def _grow_round(
         if lvl < depth - 1:
             level = level.persist()
             kept.append(level)
-    leaves = -eta * children_g / (children_h + lam)
+    leaves = np.zeros((n_classes, 1 << depth))
+    leaves[:, np.arange(children_g.shape[1]) << shift] = -eta * children_g / (children_h + lam)
     leaf_rows = [(int(c), int(nd), float(leaves[c, nd])) for c, nd in zip(*np.nonzero(leaves))]
     leaf_table = spark.createDataFrame(leaf_rows, "c int, node int, v double")
     moved = level.join(F.broadcast(leaf_table), ["c", "node"], "left").select(

@@ -45,7 +45,7 @@ def family_estimator(
     n_features: int,
     params: dict | None = None,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ):
     """An unfitted classifier of ``family`` reading ``features``/``label``.
 
@@ -92,6 +92,18 @@ def with_class_names(model: PipelineModel) -> PipelineModel:
     return PipelineModel(stages=[*model.stages, namer])
 
 
+# Rows per training partition. Iterative trainers run one small job per
+# step, so on modest data fewer, fuller partitions cost less scheduling.
+ROWS_PER_PARTITION = 200_000
+
+
+def training_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for an iterative fit: one per ``rows_per_partition`` rows,
+    at most one per core of the cluster."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, -(-df.count() // rows_per_partition)))
+
+
 def fit_classifier(
     train: DataFrame,
     family: str,
@@ -103,11 +115,10 @@ def fit_classifier(
     """Fit feature stages and a ``family`` classifier on ``train``.
 
     The feature stages are fitted on ``train`` alone, so test rows never
-    influence a fitted statistic. Training rows are spread over the cluster's
-    cores and cached for the iterative fit, then released.
+    influence a fitted statistic. Training rows are spread over partitions
+    sized for the iterative fit, cached, then released.
     """
-    spark = train.sparkSession
-    spread = train.repartition(spark.sparkContext.defaultParallelism)
+    spread = train.repartition(training_partitions(train))
     cached = spread.persist()
     try:
         features = Pipeline(stages=feature_stages(label_col, feature_cols)).fit(cached)

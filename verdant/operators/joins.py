@@ -162,12 +162,16 @@ def write_bucketed(
 ) -> str:
     """Store ``df`` at ``path`` bucketed and sorted by ``key``.
 
-    The table is registered in the session catalog (external, at ``path``)
-    because Spark keeps bucket metadata there. Returns the table name.
+    Rows are first hash-partitioned on ``key`` into ``n_buckets`` partitions,
+    which matches Spark's bucket hash, so each task writes exactly one bucket
+    file instead of one file per bucket. The table is registered in the
+    session catalog (external, at ``path``) because Spark keeps bucket
+    metadata there. Returns the table name.
     """
     name = table_name or f"bucketed_{uuid.uuid4().hex[:12]}"
     (
-        df.write.mode("overwrite")
+        df.repartition(n_buckets, key)
+        .write.mode("overwrite")
         .bucketBy(n_buckets, key)
         .sortBy(key)
         .option("path", path)

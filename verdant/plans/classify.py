@@ -33,7 +33,7 @@ from verdant.ml import (
 )
 from verdant.ml.evaluate import accuracy as accuracy_table
 from verdant.ml.features import FEATURES
-from verdant.ml.models import PREDICTED, has_probability, scoring_stages
+from verdant.ml.models import PREDICTED, has_probability, scoring_stages, training_partitions
 from verdant.operators import persisted
 from verdant.schemas import MEASURES
 from verdant.session import fresh_dir
@@ -288,7 +288,7 @@ def compare_model_families_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = random_split(labelled_rows(spark, data_dir))
     n_train, n_test = train.count(), test.count()
-    spread = train.repartition(spark.sparkContext.defaultParallelism)
+    spread = train.repartition(training_partitions(train))
     features = fit_features(spread, LABEL_COL, MEASURES)
     rows = []
     with persisted(features.transform(spread)) as prepared:
