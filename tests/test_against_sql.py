@@ -53,6 +53,7 @@ CASES = [
     (aggregates.group_salted, aggregates.PETALS_PER_SITE_SQL),
     (aggregates.employee_department_stats, aggregates.DEPARTMENT_PAY_SQL),
     (aggregates.replicate_rows, aggregates.PASSENGERS_REPEATED_SQL),
+    (joins.join_inner, joins.MEASUREMENTS_WITH_SPECIES_SQL),
     (joins.join_broadcast, joins.MEASUREMENTS_WITH_SPECIES_SQL),
     (joins.join_salted, joins.MEASUREMENTS_WITH_SITE_ROWS_SQL),
     (joins.join_split_heavy, joins.MEASUREMENTS_WITH_SITE_ROWS_SQL),

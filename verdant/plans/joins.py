@@ -40,6 +40,21 @@ FROM flower_samples f JOIN species_info s ON f.species = s.species
 """
 
 
+def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurement rows enriched from the species lookup by a plain inner join.
+
+    No strategy is forced: Catalyst broadcasts the lookup while its size
+    estimate is small and plans a sort-merge join once it is not.
+    """
+    samples = read_table(spark, data_dir, "flower_samples").select(
+        "sample_id", "received_at", "species"
+    )
+    lookup = read_table(spark, data_dir, "species_info")
+    return samples.join(lookup, "species", "inner").select(
+        "sample_id", "received_at", "species", "description", "petal_size"
+    )
+
+
 def _site_rows(samples: DataFrame) -> DataFrame:
     return samples.groupBy("site_code").agg(F.count(F.lit(1)).alias("site_rows"))
 
