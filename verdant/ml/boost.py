@@ -51,6 +51,8 @@ from verdant.operators.layout import cut_lineage
 
 _HESSIAN_FLOOR = 1e-16
 _MIN_GAIN = 1e-12
+# Class rows (groups times classes) per partition of the training table.
+_ROWS_PER_PARTITION = 500_000
 
 
 class _BoostParams(
@@ -333,7 +335,13 @@ class SoftmaxBoostClassifier(Estimator, _BoostParams, DefaultParamsReadable, Def
         )
         cuts = _quantile_cuts(rows, n_features, self.getOrDefault(self.numBins))
         n_bins = max(len(c) for c in cuts) + 1
-        state = cut_lineage(_group_by_bins(rows, cuts, n_classes))
+        grouped = _group_by_bins(rows, cuts, n_classes)
+        # The grouped table is small and bounded; few partitions keep the
+        # many small per-level jobs cheap to schedule.
+        cores = grouped.sparkSession.sparkContext.defaultParallelism
+        class_rows = grouped.count() * n_classes
+        parts = max(1, min(cores, -(-class_rows // _ROWS_PER_PARTITION)))
+        state = cut_lineage(grouped.repartition(parts))
         trees = []
         for _ in range(self.getOrDefault(self.numRounds)):
             tree, state = _grow_round(

@@ -11,16 +11,28 @@ from verdant.operators.joins import (
     write_bucketed,
 )
 from verdant.operators.layout import cut_lineage, partition_profile, persisted
+from verdant.operators.quality import (
+    classify_measurements,
+    clean_label,
+    first_failed_rule,
+    merge_latest,
+    read_latest,
+)
 from verdant.operators.rows import replicate_rows, with_positions
 
 __all__ = [
     "broadcast_join",
     "bucketed_join",
+    "classify_measurements",
+    "clean_label",
     "cut_lineage",
+    "first_failed_rule",
     "fits_broadcast",
     "heavy_keys",
+    "merge_latest",
     "partition_profile",
     "persisted",
+    "read_latest",
     "replicate_rows",
     "salted_group_stats",
     "salted_join",
