@@ -113,10 +113,14 @@ def merge_latest(
         if "PATH_NOT_FOUND" not in str(err):
             raise
         candidates = incoming
-    latest = candidates.groupBy(key).agg(
-        F.max_by(F.struct(*columns, "_bucket"), F.col(version)).alias("_row")
+    # Clustering by bucket first lets the per-key grouping reuse that layout,
+    # so each bucket is merged, and written, by exactly one task.
+    latest = (
+        candidates.repartition("_bucket")
+        .groupBy("_bucket", key)
+        .agg(F.max_by(F.struct(*columns), F.col(version)).alias("_row"))
     )
-    merged = cut_lineage(latest.select("_row.*"))
+    merged = cut_lineage(latest.select("_row.*", "_bucket"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
