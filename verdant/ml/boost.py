@@ -51,8 +51,6 @@ from verdant.operators.layout import cut_lineage
 
 _HESSIAN_FLOOR = 1e-16
 _MIN_GAIN = 1e-12
-# Class rows (groups times classes) per partition of the training table.
-_ROWS_PER_PARTITION = 500_000
 
 
 class _BoostParams(
@@ -229,22 +227,20 @@ def _grow_round(
     """Grow one tree per class; return the trees and the updated table.
 
     Each level's splits travel as a small table (one row per class and node)
-    joined by broadcast, so every level runs the same plan on new data. Each
-    level is cached as its histogram job computes it, so the next level joins
-    once instead of replaying the earlier levels. The
+    joined by broadcast, so every level runs the same plan on new data; the
+    round's per-class table is cached, and replaying the earlier levels' joins
+    on it costs less than caching every level. The
     returned table is checkpointed, so the plan of every round starts from
     stored files and never grows with the number of rounds.
     """
     spark = state.sparkSession
-    level = _per_class(state).persist()
-    kept = [level]
+    long = _per_class(state).persist()
+    level = long
     feats, thrs = [], []
     children_g = children_h = None
     shift = 0
     for lvl in range(depth):
         G, H = _histogram(level, n_classes, 1 << lvl, n_features, n_bins)
-        if len(kept) > 1:
-            kept.pop(0).unpersist()
         feat, thr, children_g, children_h = _best_splits(G, H, lam, min_child)
         feats.append(feat.tolist())
         thrs.append(thr.tolist())
@@ -268,9 +264,6 @@ def _grow_round(
             .withColumn("node", 2 * F.col("node") + F.when(go_right, 1).otherwise(0))
             .drop("sf", "st")
         )
-        if lvl < depth - 1:
-            level = level.persist()
-            kept.append(level)
     leaves = np.zeros((n_classes, 1 << depth))
     leaves[:, np.arange(children_g.shape[1]) << shift] = -eta * children_g / (children_h + lam)
     leaf_rows = [(int(c), int(nd), float(leaves[c, nd])) for c, nd in zip(*np.nonzero(leaves))]
@@ -287,8 +280,7 @@ def _grow_round(
     updated = cut_lineage(
         regrouped.select("gid", "b", "y", "w", F.transform("cm", lambda e: e["m"]).alias("m"))
     )
-    for df in kept:
-        df.unpersist()
+    long.unpersist()
     tree = {"feat": feats, "thr": thrs, "leaf": leaves.tolist()}
     return tree, updated
 
@@ -335,13 +327,7 @@ class SoftmaxBoostClassifier(Estimator, _BoostParams, DefaultParamsReadable, Def
         )
         cuts = _quantile_cuts(rows, n_features, self.getOrDefault(self.numBins))
         n_bins = max(len(c) for c in cuts) + 1
-        grouped = _group_by_bins(rows, cuts, n_classes)
-        # The grouped table is small and bounded; few partitions keep the
-        # many small per-level jobs cheap to schedule.
-        cores = grouped.sparkSession.sparkContext.defaultParallelism
-        class_rows = grouped.count() * n_classes
-        parts = max(1, min(cores, -(-class_rows // _ROWS_PER_PARTITION)))
-        state = cut_lineage(grouped.repartition(parts))
+        state = cut_lineage(_group_by_bins(rows, cuts, n_classes))
         trees = []
         for _ in range(self.getOrDefault(self.numRounds)):
             tree, state = _grow_round(
