@@ -28,7 +28,7 @@ from verdant.ml.features import FEATURES, LABEL, feature_stages
 
 PREDICTED = "predicted_species"
 
-# Settings of each family, as the classifier lessons use them.
+# Default settings of each family.
 FAMILY_DEFAULTS = {
     "logistic": {"maxIter": 20, "regParam": 0.1, "elasticNetParam": 0.0},
     "ovr_gbt": {"maxIter": 50, "maxDepth": 5, "stepSize": 0.2},

@@ -154,7 +154,7 @@ WHERE contains(student_name, 'ith')
 
 
 def student_filter_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight roster predicates of the filtering lesson, as nullable flags.
+    """Eight roster predicates evaluated on every student, as nullable flags.
 
     Comparisons with null give null, and AND, OR and NOT follow SQL's
     three-valued logic, so a flag is true, false or null.

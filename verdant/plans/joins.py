@@ -140,7 +140,7 @@ JOIN (SELECT sample_id, MAX(received_at) AS latest_received_at
 """
 
 
-# The job's own lookup rows: species and the size word the lesson gives it.
+# The job's own lookup rows: each canonical species and a word for its size.
 SPECIES_SIZE_WORDS = [
     ("setosa", "small"),
     ("versicolor", "medium"),
