@@ -92,16 +92,16 @@ def with_class_names(model: PipelineModel) -> PipelineModel:
     return PipelineModel(stages=[*model.stages, namer])
 
 
-# Rows per training partition. Iterative trainers run one small job per
-# step, so on modest data fewer, fuller partitions cost less scheduling.
-ROWS_PER_PARTITION = 200_000
+def training_partitions(df: DataFrame) -> int:
+    """Partitions for an iterative fit: as many as the input's file splits,
+    at most one per core of the cluster.
 
-
-def training_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """Partitions for an iterative fit: one per ``rows_per_partition`` rows,
-    at most one per core of the cluster."""
+    Iterative trainers run one small job per step, so on modest data fewer,
+    fuller partitions cost less scheduling, while large inputs arrive in many
+    splits and keep every core busy. No pass over the data is needed.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, -(-df.count() // rows_per_partition)))
+    return max(1, min(cores, df.rdd.getNumPartitions()))
 
 
 def fit_classifier(

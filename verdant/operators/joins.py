@@ -97,8 +97,10 @@ def heavy_keys(
 ) -> list[tuple]:
     """Keys of ``large`` holding at least ``min_share`` of its rows.
 
-    At most ``1 / min_share`` keys can qualify, so the list that reaches the
-    driver has a fixed bound whatever the table size. Null keys are ignored.
+    The large side is scanned once, into one count per key; the total comes
+    from those counts. At most ``1 / min_share`` keys can qualify, so the list
+    that reaches the driver has a fixed bound whatever the table size. Null
+    keys are ignored.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie in (0, 1]")
@@ -106,13 +108,16 @@ def heavy_keys(
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    total = large.count()
-    counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(not_null & (F.col("_n") >= F.lit(min_share * total))).select(
-        *keys
-    )
-    limit = int(1 / min_share) + 1
-    return [tuple(r) for r in heavy.limit(limit).collect()]
+    counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        heavy = counts.where(
+            not_null & (F.col("_n") >= F.lit(min_share * total))
+        ).select(*keys)
+        limit = int(1 / min_share) + 1
+        return [tuple(r) for r in heavy.limit(limit).collect()]
+    finally:
+        counts.unpersist()
 
 
 def _key_match(keys: list[str], values: list[tuple]) -> Column:

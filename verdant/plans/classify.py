@@ -261,12 +261,21 @@ def _accuracy_row(spark: SparkSession, name: str, n_train: int, n_test: int, acc
     )
 
 
+def _side_counts(rows: DataFrame, seed: int = 42) -> tuple[int, int]:
+    """Training and test row counts of ``random_split``, in one pass."""
+    counts = dict(
+        with_side(rows, (0.8, 0.2), seed).groupBy("side").count().collect()
+    )
+    return counts.get("train", 0), counts.get("test", 0)
+
+
 def _classify_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    train, test = random_split(labelled_rows(spark, data_dir))
+    rows = labelled_rows(spark, data_dir)
+    train, test = random_split(rows)
     model = fit_classifier(train, family, LABEL_COL, MEASURES)
     scored = score(model, test, MEASURES, [LABEL_COL], with_probability=False)
     acc = correct_rate(scored, LABEL_COL, PREDICTED)
-    return _accuracy_row(spark, family, train.count(), test.count(), acc)
+    return _accuracy_row(spark, family, *_side_counts(rows), acc)
 
 
 def classify_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,8 +295,9 @@ def compare_model_families_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared training rows are cached and reused by every family, and every
     family trains and scores on the cluster.
     """
-    train, test = random_split(labelled_rows(spark, data_dir))
-    n_train, n_test = train.count(), test.count()
+    rows = labelled_rows(spark, data_dir)
+    train, test = random_split(rows)
+    n_train, n_test = _side_counts(rows)
     spread = train.repartition(training_partitions(train))
     features = fit_features(spread, LABEL_COL, MEASURES)
     rows = []
