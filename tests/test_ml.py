@@ -13,7 +13,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from verdant.ml import SoftmaxBoostClassifier, multiclass_metrics, quantile_cuts, with_fold, with_side
+from verdant.ml import (
+    SoftmaxBoostClassifier,
+    fit_classifier,
+    multiclass_metrics,
+    quantile_cuts,
+    score,
+    with_fold,
+    with_side,
+)
 from verdant.plans import classify
 from verdant.schemas import MEASURES
 
@@ -175,3 +183,22 @@ def test_logistic_reaches_floor_and_masks_missing(spark, sf001):
         ["sample_id", "received_at"],
     )
     assert incomplete.where(F.col("predicted_species").isNotNull()).count() == 0
+
+
+def test_label_ties_order_by_text_and_unseen_classes_still_score(spark):
+    rows = []
+    for i in range(40):
+        rows.append((f"b{i}", "b", float(i % 4), 0.0))
+        rows.append((f"a{i}", "a", 10.0 + i % 4, 1.0))
+        rows.append((f"C{i}", "C", 20.0 + i % 4, 2.0))
+    train = spark.createDataFrame(rows, "id string, kind string, x1 double, x2 double")
+    model = fit_classifier(train, "logistic", "kind", ["x1", "x2"])
+    # Equal counts: code-point order puts upper case first.
+    assert list(model.stages[0].labels) == ["C", "a", "b"]
+    # Made-up rows: a class the model never saw, a missing class, a missing feature.
+    new = spark.createDataFrame(
+        [("z1", "zzz", 21.0, 2.0), ("z2", None, 1.0, 0.0), ("z3", "a", None, 1.0)],
+        "id string, kind string, x1 double, x2 double",
+    )
+    got = {r["id"]: r["predicted_species"] for r in score(model, new, ["x1", "x2"], ["id"]).collect()}
+    assert got == {"z1": "C", "z2": "b", "z3": None}
