@@ -7,6 +7,7 @@ nulls, repeated rows and repeated keys.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import support
 from verdant.plans import (
@@ -119,3 +120,22 @@ def test_upsert_matches_latest_delivery(spark, odd, duck_odd, scratch_dir):
     # Later half first, then the earlier half, then everything again.
     table = quality.upsert_batches(spark, [halves[1], halves[0], samples], f"{scratch_dir}/t")
     support.assert_same_rows(table, duck_odd, quality.LATEST_DELIVERY_SQL)
+
+
+def test_upsert_with_several_tasks_per_bucket(spark, odd, duck_odd, scratch_dir):
+    samples = spark.read.parquet(f"{odd}/flower_samples.parquet")
+    halves = samples.randomSplit([0.5, 0.5], seed=5)
+    table = quality.upsert_batches(
+        spark,
+        [halves[0], samples, halves[1]],
+        f"{scratch_dir}/t",
+        n_buckets=4,
+        tasks_per_bucket=3,
+    )
+    support.assert_same_rows(table, duck_odd, quality.LATEST_DELIVERY_SQL)
+    # Each slice of a bucket is written by one task, so no bucket folder holds
+    # more files than slices.
+    files = spark.read.parquet(f"{scratch_dir}/t").select(
+        "_bucket", F.input_file_name().alias("f")
+    ).distinct().groupBy("_bucket").count()
+    assert files.agg(F.max("count")).first()[0] <= 3

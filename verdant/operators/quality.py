@@ -87,6 +87,7 @@ def merge_latest(
     key: str,
     version: str,
     n_buckets: int = 64,
+    tasks_per_bucket: int | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``table_path``, keeping per ``key``
     the row with the greatest ``version``.
@@ -99,6 +100,12 @@ def merge_latest(
     not depend on how rows were cut into batches. The merged buckets are
     checkpointed before the write so the job never reads files it is
     replacing.
+
+    Each bucket is merged by ``tasks_per_bucket`` tasks, each owning a fixed
+    hash slice of the bucket's keys and writing one file. By default the
+    count follows ``spark.sql.shuffle.partitions`` (shuffle partitions divided
+    by buckets, at least one), so a large table's merge runs as wide as the
+    cluster's other shuffles instead of one task per bucket.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
     columns = batch.columns
@@ -113,11 +120,18 @@ def merge_latest(
         if "PATH_NOT_FOUND" not in str(err):
             raise
         candidates = incoming
-    # Clustering by bucket first lets the per-key grouping reuse that layout,
-    # so each bucket is merged, and written, by exactly one task.
+    if tasks_per_bucket is None:
+        shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks_per_bucket = max(1, shuffle_width // n_buckets)
+    # A second, independent hash of the key picks the slice within a bucket.
+    # Clustering by (bucket, slice) first lets the per-key grouping reuse that
+    # layout, since the slice is a function of the key: each slice of a bucket
+    # is merged, and written, by exactly one task.
+    piece = F.pmod(F.xxhash64(F.col(key), F.lit("slice")), F.lit(tasks_per_bucket))
     latest = (
-        candidates.repartition("_bucket")
-        .groupBy("_bucket", key)
+        candidates.withColumn("_slice", piece.cast("int"))
+        .repartition(n_buckets * tasks_per_bucket, "_bucket", "_slice")
+        .groupBy("_bucket", "_slice", key)
         .agg(F.max_by(F.struct(*columns), F.col(version)).alias("_row"))
     )
     merged = cut_lineage(latest.select("_row.*", "_bucket"))

@@ -101,6 +101,7 @@ def upsert_batches(
     batches: Iterable[DataFrame],
     table_path: str,
     n_buckets: int = 64,
+    tasks_per_bucket: int | None = None,
 ) -> DataFrame:
     """Merge delivery batches, in order, into the current specimen table.
 
@@ -109,7 +110,9 @@ def upsert_batches(
     a batch older than the stored version changes nothing.
     """
     for batch in batches:
-        merge_latest(spark, batch, table_path, "sample_id", "received_at", n_buckets)
+        merge_latest(
+            spark, batch, table_path, "sample_id", "received_at", n_buckets, tasks_per_bucket
+        )
     return read_latest(spark, table_path)
 
 
