@@ -82,6 +82,7 @@ CASES = [
     (filters.filter_equals, filters.COLLEGE_EQUALS_SQL),
     (filters.filter_and, filters.FIRST_CLASS_WOMEN_SQL),
     (aggregates.group_avg, aggregates.HOUSING_MEANS_BY_RIVER_SQL),
+    (aggregates.old_tracts_per_highway, aggregates.OLD_TRACTS_PER_HIGHWAY_SQL),
     (aggregates.union_all, aggregates.OVERLAPPING_SLICES_SQL),
     (ordering.limit_rows, ordering.FIRST_PASSENGERS_SQL),
     (columns.add_column, columns.PASSENGERS_WITH_FAMILY_SQL),

@@ -157,6 +157,30 @@ SELECT CHAS, AVG(Price) AS avg_price, AVG(RM) AS avg_rooms FROM housing_tracts G
 """
 
 
+def old_tracts_per_highway(
+    spark: SparkSession, data_dir: str, min_old_share: float = 30.0
+) -> DataFrame:
+    """Tracts whose share of old homes exceeds ``min_old_share``, counted per
+    highway-access index.
+
+    The filter reaches the Parquet scan as a pushed predicate, only ``AGE``
+    and ``RAD`` are read, and the count is combined map-side before the
+    shuffle, so each task sends at most one row per index. Tracts with an
+    unknown share are left out, as the comparison is not true for them.
+    """
+    return (
+        read_table(spark, data_dir, "housing_tracts")
+        .where(F.col("AGE") > F.lit(min_old_share))
+        .groupBy("RAD")
+        .agg(F.count(F.lit(1)).alias("n_tracts"))
+    )
+
+
+OLD_TRACTS_PER_HIGHWAY_SQL = """
+SELECT RAD, COUNT(*) AS n_tracts FROM housing_tracts WHERE AGE > 30 GROUP BY RAD
+"""
+
+
 def union_all(spark: SparkSession, data_dir: str, site: str = "ST-0001") -> DataFrame:
     """Two overlapping slices of the measurements appended by position.
 
