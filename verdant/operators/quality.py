@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from verdant.operators.joins import broadcast_join
-from verdant.operators.layout import cut_lineage
 
 # Characters trimmed from both ends of a label before it is compared.
 LABEL_TRIM_CHARS = " \t"
@@ -97,9 +96,11 @@ def merge_latest(
     key over stored and new rows, and replaces just those buckets (dynamic
     partition overwrite). Because "keep the greatest version" is associative
     and idempotent, re-running a batch changes nothing and the result does
-    not depend on how rows were cut into batches. The merged buckets are
-    checkpointed before the write so the job never reads files it is
-    replacing.
+    not depend on how rows were cut into batches. The merge reads and
+    replaces buckets of the same table in one job: dynamic overwrite writes
+    new files to a staging folder and swaps the touched bucket folders only
+    at job commit, after every task has finished reading, so a retried task
+    still finds the old files.
 
     Each bucket is merged by ``tasks_per_bucket`` tasks, each owning a fixed
     hash slice of the bucket's keys and writing one file. By default the
@@ -134,9 +135,9 @@ def merge_latest(
         .groupBy("_bucket", "_slice", key)
         .agg(F.max_by(F.struct(*columns), F.col(version)).alias("_row"))
     )
-    merged = cut_lineage(latest.select("_row.*", "_bucket"))
     (
-        merged.write.mode("overwrite")
+        latest.select("_row.*", "_bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
         .parquet(table_path)
