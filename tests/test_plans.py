@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests import support
-from verdant.plans import columns, io, joins, layout, ordering
+from verdant.plans import aggregates, columns, io, joins, layout, ordering
 
 
 def test_broadcast_join_keeps_the_large_side_in_place(spark, sf001):
@@ -41,3 +43,33 @@ def test_checkpoint_cuts_lineage(spark, sf001):
     plan = support.plan_text(layout.checkpoint_table(spark, sf001))
     assert "Scan parquet" not in plan
     assert "ExistingRDD" in plan
+
+
+def test_row_ids_are_unique_stable_and_cover_every_row(spark, odd):
+    ids = columns.row_id(spark, odd)
+    source = spark.read.parquet(f"{odd}/flower_samples.parquet")
+    stats = ids.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("row_id").alias("ids"),
+        F.min("row_id").alias("low"),
+    ).first()
+    assert stats["rows"] == source.count()
+    assert stats["ids"] == stats["rows"]
+    assert stats["low"] >= 0
+    # Every input row, exact repeats included, appears as often as in the source.
+    keys = ["sample_id", "received_at"]
+    per_key = ids.groupBy(*keys).count()
+    expected = source.groupBy(*keys).count()
+    assert per_key.exceptAll(expected).count() == 0
+    assert expected.exceptAll(per_key).count() == 0
+    # Reading again gives the same ids.
+    first = sorted(tuple(r) for r in ids.collect())
+    assert sorted(tuple(r) for r in ids.collect()) == first
+
+
+def test_old_tract_count_pushes_its_filter_to_the_scan(spark, sf001):
+    plan = support.plan_text(aggregates.old_tracts_per_highway(spark, sf001))
+    assert "GreaterThan(AGE,30.0)" in plan
+    schemas = re.findall(r"ReadSchema: (struct<.*>)", plan)
+    assert schemas == ["struct<AGE:double,RAD:int>"]
+    assert "partial_count" in plan
