@@ -15,6 +15,7 @@ from tests import support
 from verdant.functions import argmax_position, coerced_literal, has_word, numeric_text
 from verdant.operators import (
     broadcast_join,
+    fits_broadcast,
     heavy_keys,
     partition_profile,
     replicate_rows,
@@ -214,3 +215,16 @@ def test_merge_latest_is_idempotent_and_order_free(spark, scratch_dir):
     want = {(1, "a2", t0 + dt.timedelta(days=1)), (2, "b", t0), (3, "c", t0)}
     assert set(tuple(r) for r in read_latest(spark, forward).collect()) == want
     assert set(tuple(r) for r in read_latest(spark, backward).collect()) == want
+
+
+def test_broadcast_join_falls_back_for_few_wide_rows(spark):
+    large = spark.createDataFrame([(i % 3, i) for i in range(30)], "key int, v int")
+    wide = spark.createDataFrame(
+        [(k, "x" * 5000) for k in range(3)], "key int, text string"
+    )
+    assert fits_broadcast(wide, max_rows=10)
+    assert not fits_broadcast(wide, max_rows=10, max_bytes=10_000)
+    joined = broadcast_join(large, wide, "key", max_rows=10, max_bytes=10_000)
+    assert rows(joined) == rows(large.join(wide, "key"))
+    empty = spark.createDataFrame([], "key int, text string")
+    assert fits_broadcast(empty)

@@ -22,19 +22,34 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that the joins here will ship to every executor.
 DEFAULT_BROADCAST_MAX_ROWS = 100_000
+# Largest side, in bytes of its rows written as JSON text, that they will ship.
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check costs little even
-    when the answer is no.
+def fits_broadcast(
+    small: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows and those rows, as
+    JSON text, take at most ``max_bytes`` bytes.
+
+    The check reads at most ``max_rows + 1`` rows, so it costs little even
+    when the answer is no. The byte bound catches few but wide rows (long
+    free text) that a row bound alone would let through; JSON text length is
+    a stand-in for the rows' size in memory, within a small factor.
     """
-    return small.limit(max_rows + 1).count() <= max_rows
+    probe = small.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*small.columns)))), F.lit(0)).alias(
+            "bytes"
+        ),
+    ).first()
+    return probe["n"] <= max_rows and probe["bytes"] <= max_bytes
 
 
 def broadcast_join(
@@ -43,16 +58,18 @@ def broadcast_join(
     on: str | Sequence[str],
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join with ``small`` sent to every executor when its size allows.
 
     The large side is then read and joined in place, with no shuffle. When the
-    small side turns out larger than ``max_rows`` the join falls back to
+    small side turns out larger than ``max_rows`` rows or ``max_bytes``
+    bytes (see ``fits_broadcast``), the join falls back to
     Spark's own choice (a shuffled join, re-planned at run time by adaptive
     execution), so a growing lookup never exhausts executor memory.
     """
     keys = _keys(on)
-    if fits_broadcast(small, max_rows):
+    if fits_broadcast(small, max_rows, max_bytes):
         return large.join(F.broadcast(small), keys, how)
     return large.join(small, keys, how)
 
