@@ -140,3 +140,17 @@ def test_upsert_with_several_tasks_per_bucket(spark, odd, duck_odd, scratch_dir)
         "_bucket", F.input_file_name().alias("f")
     ).distinct().groupBy("_bucket").count()
     assert files.agg(F.max("count")).first()[0] <= 3
+
+
+def test_validation_folders_split_the_input(spark, odd, duck_odd, scratch_dir):
+    run = quality.run_validation(spark, odd, f"{scratch_dir}/v")
+    clean = spark.read.parquet(run.clean_path)
+    held = spark.read.parquet(run.quarantine_path)
+    assert clean.where(F.col("reason").isNotNull() | F.col("clean_species").isNull()).count() == 0
+    assert held.where(F.col("reason").isNull()).count() == 0
+    source_columns = spark.read.parquet(f"{odd}/flower_samples.parquet").columns
+    assert set(source_columns) <= set(held.columns)
+    assert "clean_species" in clean.columns
+    total = duck_odd.execute("SELECT COUNT(*) FROM flower_samples").fetchone()[0]
+    assert clean.count() + held.count() == total
+    assert run.counts.agg(F.sum("n_rows")).first()[0] == total

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import persisted
 from verdant.operators.quality import classify_measurements, merge_latest, read_latest
 from verdant.schemas import MEASURES
 from verdant.session import fresh_dir
@@ -31,40 +30,26 @@ def run_validation(
 ) -> ValidationRun:
     """Check every measurement row; store good rows and quarantine bad ones.
 
-    Valid rows are written with ``clean_species`` to a clean table, failed
-    rows with all their columns and the first failed rule to a quarantine
-    folder. The classified rows are cached while both are written. The
-    returned per-row outcome is read back from the two stored outputs, so
-    together they provably hold every input row once.
+    The checked rows are written once, partitioned by ``status``: the
+    ``status=valid`` folder is the clean table (all columns plus
+    ``clean_species``), the ``status=quarantined`` folder holds failed rows
+    with all their columns and the first failed rule in ``reason``. One scan
+    and one write, with no cached copy of the table, produce both. The
+    returned per-row outcome and the counts per status and reason are read
+    back from the stored folders, so together they provably hold every input
+    row once.
     """
     root = out_dir or fresh_dir(spark, "validation")
-    clean_path, quarantine_path = f"{root}/clean", f"{root}/quarantine"
     samples = read_table(spark, data_dir, "flower_samples")
     known = read_table(spark, data_dir, "species_info")
-    with persisted(classify_measurements(samples, known, MEASURES)) as checked:
-        valid = checked.where(F.col("status") == "valid").drop("status", "reason")
-        bad = checked.where(F.col("status") == "quarantined").drop(
-            "status", "clean_species"
-        )
-        write_format(valid, "parquet", clean_path)
-        write_format(bad, "parquet", quarantine_path)
-    clean_rows = spark.read.parquet(clean_path).select(
-        "sample_id",
-        "received_at",
-        F.lit("valid").alias("status"),
-        F.lit(None).cast("string").alias("reason"),
-        "clean_species",
-    )
-    quarantined = spark.read.parquet(quarantine_path).select(
-        "sample_id",
-        "received_at",
-        F.lit("quarantined").alias("status"),
-        "reason",
-        F.lit(None).cast("string").alias("clean_species"),
-    )
-    rows = clean_rows.unionByName(quarantined)
+    checked = classify_measurements(samples, known, MEASURES)
+    write_format(checked, "parquet", root, partition_by=["status"])
+    stored = spark.read.parquet(root)
+    rows = stored.select("sample_id", "received_at", "status", "reason", "clean_species")
     counts = rows.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
-    return ValidationRun(rows, counts, clean_path, quarantine_path)
+    return ValidationRun(
+        rows, counts, f"{root}/status=valid", f"{root}/status=quarantined"
+    )
 
 
 def specimen_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
