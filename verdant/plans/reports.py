@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import broadcast_join, persisted
+from verdant.operators import broadcast_join
 from verdant.schemas import FLOWER_SAMPLES
 from verdant.session import fresh_dir
 from verdant.sources import read_format, write_format
@@ -43,10 +43,12 @@ def run_species_report(
 ) -> SpeciesReport:
     """Measurements with petal area, joined to the lookup, stored three ways.
 
-    The joined rows are cached while they are written as Parquet, CSV and
-    JSON Lines (each replacing its target). The averages are then answered by
-    SQL over a view of the stored Parquet rows, so the report reads what was
-    written rather than recomputing the join.
+    The joined rows are computed once and written as Parquet; the CSV and
+    JSON Lines copies (each replacing its target) are then made from the
+    stored Parquet files, so the join runs once without holding a cached copy
+    of the table, and a lost executor re-reads files instead of recomputing.
+    The averages are answered by SQL over a view of the stored Parquet rows,
+    so the report reads what was written rather than recomputing the join.
     """
     root = out_dir or fresh_dir(spark, "species-report")
     samples = spark.read.schema(FLOWER_SAMPLES).parquet(
@@ -55,11 +57,12 @@ def run_species_report(
     with_area = samples.withColumn("petal_area", F.col("petal_length") * F.col("petal_width"))
     lookup = read_table(spark, data_dir, "species_info")
     paths = {fmt: f"{root}/{fmt}" for fmt in ("parquet", "csv", "json")}
-    with persisted(broadcast_join(with_area, lookup, "species")) as joined:
-        schema = joined.schema
-        for fmt, path in paths.items():
-            write_format(joined, fmt, path)
+    joined = broadcast_join(with_area, lookup, "species")
+    schema = joined.schema
+    write_format(joined, "parquet", paths["parquet"])
     stored = read_format(spark, "parquet", paths["parquet"], schema=schema)
+    for fmt in ("csv", "json"):
+        write_format(stored, fmt, paths[fmt])
     stored.createOrReplaceTempView(view_name)
     averages = spark.sql(SPECIES_AVERAGES_QUERY.format(view=view_name))
     return SpeciesReport(
