@@ -228,3 +228,32 @@ def test_broadcast_join_falls_back_for_few_wide_rows(spark):
     assert rows(joined) == rows(large.join(wide, "key"))
     empty = spark.createDataFrame([], "key int, text string")
     assert fits_broadcast(empty)
+
+
+@pytest.mark.parametrize("spread", ["rebalance", "salted", "as_is"])
+def test_partitioned_write_modes_keep_every_row(spark, scratch_dir, spread):
+    # One hot value holds most rows; a null value gets its own folder.
+    data = [(i, "hot" if i % 10 else ("cold" if i % 20 else None)) for i in range(2000)]
+    df = spark.createDataFrame(data, "id bigint, species string").repartition(4)
+    write_partitioned(df, f"{scratch_dir}/p", "species", spread=spread, files_per_value=3)
+    back = read_format(spark, "parquet", f"{scratch_dir}/p", schema=df.schema)
+    assert rows(back) == rows(df)
+
+
+def test_rebalanced_write_splits_a_hot_value(spark, scratch_dir):
+    data = [(i, "hot" if i % 50 else "cold", "x" * 200) for i in range(20000)]
+    df = spark.createDataFrame(data, "id bigint, species string, pad string").repartition(8)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        write_partitioned(df, f"{scratch_dir}/p", "species")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = (
+        spark.read.parquet(f"{scratch_dir}/p")
+        .select("species", F.input_file_name().alias("f"))
+        .distinct()
+        .groupBy("species")
+        .count()
+    )
+    per_value = {r["species"]: r["count"] for r in files.collect()}
+    assert per_value["hot"] > 1

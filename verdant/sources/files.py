@@ -153,22 +153,35 @@ def write_partitioned(
     path: str,
     key: str,
     fmt: str = "parquet",
-    files_per_value: int | None = 8,
+    spread: str = "rebalance",
+    files_per_value: int = 8,
     **options: str,
 ) -> None:
     """Write one folder per value of ``key`` (null gets its own folder).
 
-    By default rows are first shuffled on the key plus a small salt: each
-    value is written by at most ``files_per_value`` tasks, which keeps file
-    counts low without letting one frequent value load a single writer. With
-    ``files_per_value=None`` the rows are written as they are partitioned
-    (one file per value per task), which saves the shuffle when the input is
-    already spread over a modest number of partitions.
+    ``spread`` decides how rows reach the writers:
+
+    - ``"rebalance"`` (default): rows are shuffled on the key with Spark's
+      rebalance hint. Adaptive execution then sizes writer tasks by bytes:
+      small values share a task, and a value too large for one task (a hot
+      key holding a third of the table) is split over as many tasks as its
+      size needs. The number of files per value therefore grows with the
+      data, not with a fixed setting.
+    - ``"salted"``: rows are shuffled on the key plus a salt in
+      ``[0, files_per_value)``, so each value is written by at most that many
+      tasks.
+    - ``"as_is"``: no shuffle; each task writes one file per value it holds,
+      which suits input already spread over a modest number of partitions.
     """
-    shaped = df
-    if files_per_value is not None:
-        spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_value))
-        shaped = df.repartition(F.col(key), spread)
+    if spread == "rebalance":
+        shaped = df.hint("rebalance", key)
+    elif spread == "salted":
+        salt = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_value))
+        shaped = df.repartition(F.col(key), salt)
+    elif spread == "as_is":
+        shaped = df
+    else:
+        raise ValueError(f"unknown spread {spread!r}")
     write_format(shaped, fmt, path, partition_by=[key], **options)
 
 
