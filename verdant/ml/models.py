@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from verdant.ml.boost import SoftmaxBoostClassifier
 from verdant.ml.features import FEATURES, LABEL, feature_stages
+from verdant.session import checkpoint_dir
 
 PREDICTED = "predicted_species"
 
@@ -92,6 +93,19 @@ def with_class_names(model: PipelineModel) -> PipelineModel:
     return PipelineModel(stages=[*model.stages, namer])
 
 
+def prepare_iterative_fit(spark, family: str) -> None:
+    """Make sure long boosting fits can cut their lineage.
+
+    MLlib's boosted trees checkpoint their running predictions every
+    ``checkpointInterval`` iterations, but only when the context has a
+    checkpoint folder; the softmax booster checkpoints every round. Setting
+    the folder up front (from ``spark.checkpoint.dir``) means a lost
+    executor costs at most a few iterations, not a replay of the whole fit.
+    """
+    if family in ("ovr_gbt", "softmax_boost"):
+        checkpoint_dir(spark)
+
+
 def training_partitions(df: DataFrame) -> int:
     """Partitions for an iterative fit: as many as the input's file splits,
     at most one per core of the cluster.
@@ -118,6 +132,7 @@ def fit_classifier(
     influence a fitted statistic. Training rows are spread over partitions
     sized for the iterative fit, cached, then released.
     """
+    prepare_iterative_fit(train.sparkSession, family)
     spread = train.repartition(training_partitions(train))
     cached = spread.persist()
     try:
@@ -140,6 +155,7 @@ def fit_on_prepared(
     seed: int = 42,
 ) -> PipelineModel:
     """Fit a ``family`` classifier on rows already prepared by ``features``."""
+    prepare_iterative_fit(prepared.sparkSession, family)
     n_classes = len(_label_names(features))
     estimator = family_estimator(family, n_classes, n_features, params, seed)
     model = estimator.fit(prepared)
