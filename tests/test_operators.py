@@ -257,3 +257,14 @@ def test_rebalanced_write_splits_a_hot_value(spark, scratch_dir):
     )
     per_value = {r["species"]: r["count"] for r in files.collect()}
     assert per_value["hot"] > 1
+
+
+def test_heavy_keys_from_given_counts_match_a_scan(spark, skewed):
+    left, _ = skewed
+    counts = left.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    scanned = sorted(heavy_keys(left, "key", 0.2))
+    given = sorted(heavy_keys(left, "key", 0.2, key_counts=counts, count_col="n"))
+    assert given == scanned and scanned
+    _, right = skewed
+    joined = split_heavy_join(left, right, "key", 0.2, key_counts=counts, count_col="n")
+    assert rows(joined) == rows(left.join(right, "key"))

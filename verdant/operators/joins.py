@@ -110,14 +110,20 @@ def salted_join(
 
 
 def heavy_keys(
-    large: DataFrame, on: str | Sequence[str], min_share: float
+    large: DataFrame,
+    on: str | Sequence[str],
+    min_share: float,
+    key_counts: DataFrame | None = None,
+    count_col: str = "_n",
 ) -> list[tuple]:
     """Keys of ``large`` holding at least ``min_share`` of its rows.
 
     The large side is scanned once, into one count per key; the total comes
-    from those counts. At most ``1 / min_share`` keys can qualify, so the list
-    that reaches the driver has a fixed bound whatever the table size. Null
-    keys are ignored.
+    from those counts. A caller that already holds the per-key row counts
+    (keys plus ``count_col``) passes them as ``key_counts`` and the large side
+    is not read at all. At most ``1 / min_share`` keys can qualify, so the
+    list that reaches the driver has a fixed bound whatever the table size.
+    Null keys are ignored.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie in (0, 1]")
@@ -125,16 +131,20 @@ def heavy_keys(
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).persist()
+    if key_counts is None:
+        counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).persist()
+    else:
+        counts = key_counts.select(*keys, count_col)
     try:
-        total = counts.agg(F.sum("_n")).first()[0] or 0
+        total = counts.agg(F.sum(count_col)).first()[0] or 0
         heavy = counts.where(
-            not_null & (F.col("_n") >= F.lit(min_share * total))
+            not_null & (F.col(count_col) >= F.lit(min_share * total))
         ).select(*keys)
         limit = int(1 / min_share) + 1
         return [tuple(r) for r in heavy.limit(limit).collect()]
     finally:
-        counts.unpersist()
+        if key_counts is None:
+            counts.unpersist()
 
 
 def _key_match(keys: list[str], values: list[tuple]) -> Column:
@@ -151,6 +161,8 @@ def split_heavy_join(
     on: str | Sequence[str],
     min_share: float = 0.05,
     max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    key_counts: DataFrame | None = None,
+    count_col: str = "_n",
 ) -> DataFrame:
     """Inner join that handles the heaviest keys apart from the rest.
 
@@ -159,9 +171,11 @@ def split_heavy_join(
     other keys go through a normal shuffled join. The two parts are disjoint
     by key, so their union is exactly the plain inner join. If the heavy keys'
     partners are too many to broadcast, that part is salted instead.
+    ``key_counts`` (see ``heavy_keys``) saves the scan that finds the heavy
+    keys when the caller already has per-key row counts of ``large``.
     """
     keys = _keys(on)
-    heavy = heavy_keys(large, keys, min_share)
+    heavy = heavy_keys(large, keys, min_share, key_counts, count_col)
     is_heavy = _key_match(keys, heavy)
     light_part = large.where(~is_heavy).join(small.where(~is_heavy), keys, "inner")
     if not heavy:

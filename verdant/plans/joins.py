@@ -14,6 +14,7 @@ from verdant.operators import (
     split_heavy_join,
     write_bucketed,
 )
+from verdant.operators.layout import cut_lineage
 from verdant.session import fresh_dir
 from verdant.tables import read_table
 
@@ -88,14 +89,18 @@ def join_split_heavy(
     """Each measurement row with its site's row count, heavy sites apart.
 
     Sites holding at least ``min_share`` of the rows are joined by broadcast
-    of their few totals; all other sites go through a shuffled join.
+    of their few totals; all other sites go through a shuffled join. The
+    per-site totals (one row per site) are computed once and stored; they
+    serve both as the join's small side and to find the heavy sites, so the
+    measurement table is read once for the totals and once per join part.
     """
     samples = read_table(spark, data_dir, "flower_samples").select(
         "sample_id", "received_at", "site_code"
     )
-    return split_heavy_join(samples, _site_rows(samples), "site_code", min_share).select(
-        "sample_id", "received_at", "site_code", "site_rows"
-    )
+    totals = cut_lineage(_site_rows(samples))
+    return split_heavy_join(
+        samples, totals, "site_code", min_share, key_counts=totals, count_col="site_rows"
+    ).select("sample_id", "received_at", "site_code", "site_rows")
 
 
 def join_bucketed(
