@@ -6,7 +6,12 @@ import datetime as dt
 from collections import Counter
 
 from verdant.schemas import FLOWER_SAMPLES
-from verdant.streaming import ingest_uploads, site_daily_counts
+from verdant.streaming import (
+    compact_site_counts,
+    current_site_counts,
+    ingest_uploads,
+    site_daily_counts,
+)
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0, 123456)
 
@@ -53,3 +58,22 @@ def test_site_counts_include_late_rows_and_survive_restart(spark, scratch_dir):
     out = site_daily_counts(spark, uploads, table, ckpt, FLOWER_SAMPLES)
     got = {(r["site_code"], r["collect_date"]): (r["n_specimens"], r["n_rows"]) for r in out.collect()}
     assert got == {("ST-0001", day): (3, 4), ("ST-0002", later.date()): (1, 1)}
+
+
+def test_compacted_counts_equal_the_full_changelog(spark, scratch_dir):
+    uploads, table, ckpt = f"{scratch_dir}/up", f"{scratch_dir}/t", f"{scratch_dir}/c"
+    _upload(spark, [_row(1, "ST-0001", T0, T0), _row(2, "ST-0001", T0, T0)], uploads)
+    site_daily_counts(spark, uploads, table, ckpt, FLOWER_SAMPLES)
+    first = compact_site_counts(spark, table, f"{scratch_dir}/k1")
+    # Specimen 1 is delivered again and specimen 5 is new, after compaction.
+    _upload(spark, [_row(1, "ST-0001", T0, T0 + dt.timedelta(days=2)), _row(5, "ST-0003", T0, T0)], uploads)
+    site_daily_counts(spark, uploads, table, ckpt, FLOWER_SAMPLES)
+
+    def as_dict(df):
+        return {(r["site_code"], r["collect_date"]): (r["n_specimens"], r["n_rows"]) for r in df.collect()}
+
+    full = as_dict(current_site_counts(spark, table))
+    assert as_dict(current_site_counts(spark, table, first)) == full
+    second = compact_site_counts(spark, table, f"{scratch_dir}/k2", compacted_path=first)
+    assert as_dict(current_site_counts(spark, table, second)) == full
+    assert full == {("ST-0001", T0.date()): (2, 3), ("ST-0003", T0.date()): (1, 1)}

@@ -1,6 +1,7 @@
 """Streaming ingestion, running counts and stream scoring."""
 
 from verdant.streaming.jobs import (
+    compact_site_counts,
     current_site_counts,
     ingest_uploads,
     read_uploads,
@@ -9,6 +10,7 @@ from verdant.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_site_counts",
     "current_site_counts",
     "ingest_uploads",
     "read_uploads",

@@ -123,15 +123,69 @@ def site_daily_counts(
     return current_site_counts(spark, table_path)
 
 
-def current_site_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Distinct specimens and rows per site and day from the stored counters.
+_COUNTER_KEYS = ["site_code", "collect_date", "sample_id"]
+
+
+def _newest_counters(counters: DataFrame) -> DataFrame:
+    """Per counter, the value written by the newest batch, with that batch."""
+    return counters.groupBy(*_COUNTER_KEYS).agg(
+        F.max_by("n_rows", "batch_id").alias("n_rows"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
 
-    The newest batch's value of each counter is its current count.
+def _counters_since(
+    spark: SparkSession, table_path: str, compacted_path: str | None
+) -> DataFrame:
+    """All counter rows: a compacted table plus the batches written after it.
+
+    The filter on ``batch_id`` is a partition filter, so batches already
+    folded into the compacted table are not read.
     """
-    counters = spark.read.parquet(table_path)
-    latest = counters.groupBy("site_code", "collect_date", "sample_id").agg(
-        F.max_by("n_rows", "batch_id").alias("n_rows")
+    counters = spark.read.parquet(table_path).select(*_COUNTER_KEYS, "n_rows", "batch_id")
+    if compacted_path is None:
+        return counters
+    compacted = spark.read.parquet(compacted_path).select(
+        *_COUNTER_KEYS, "n_rows", "batch_id"
     )
+    # The newest batch folded in; null (nothing folded in) keeps every batch.
+    upto = compacted.agg(F.max("batch_id")).first()[0]
+    newer = counters if upto is None else counters.where(F.col("batch_id") > F.lit(upto))
+    return compacted.unionByName(newer)
+
+
+def compact_site_counts(
+    spark: SparkSession,
+    table_path: str,
+    out_path: str,
+    compacted_path: str | None = None,
+) -> str:
+    """Fold the stored counter batches into one table at ``out_path``.
+
+    Each counter keeps its newest value and the batch that wrote it, so
+    ``current_site_counts(spark, table_path, out_path)`` reads this table plus
+    only the batches written afterwards. ``compacted_path`` names an earlier
+    compaction to build on. The changelog itself is left untouched; the new
+    table replaces anything at ``out_path``, which must differ from both
+    inputs. Returns ``out_path``.
+    """
+    if out_path in (table_path, compacted_path):
+        raise ValueError("out_path must be a new location")
+    newest = _newest_counters(_counters_since(spark, table_path, compacted_path))
+    newest.write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
+def current_site_counts(
+    spark: SparkSession, table_path: str, compacted_path: str | None = None
+) -> DataFrame:
+    """Distinct specimens and rows per site and day from the stored counters.
+
+    The newest batch's value of each counter is its current count. With
+    ``compacted_path`` (see ``compact_site_counts``) only the batches written
+    after that compaction are read from the changelog.
+    """
+    latest = _newest_counters(_counters_since(spark, table_path, compacted_path))
     return latest.groupBy("site_code", "collect_date").agg(
         F.count(F.lit(1)).alias("n_specimens"),
         F.sum("n_rows").cast("bigint").alias("n_rows"),
