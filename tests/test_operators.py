@@ -21,6 +21,7 @@ from verdant.operators import (
     replicate_rows,
     salted_group_stats,
     salted_join,
+    salts_for,
     split_heavy_join,
     with_positions,
 )
@@ -268,3 +269,12 @@ def test_heavy_keys_from_given_counts_match_a_scan(spark, skewed):
     _, right = skewed
     joined = split_heavy_join(left, right, "key", 0.2, key_counts=counts, count_col="n")
     assert rows(joined) == rows(left.join(right, "key"))
+
+
+def test_salt_count_grows_with_the_hot_key():
+    mib = 1024 * 1024
+    assert salts_for(1 / 3, 300 * mib, 100 * mib) == 1
+    assert salts_for(1 / 3, 3000 * mib, 100 * mib) == 10
+    assert salts_for(0.5, 10**15, 256 * mib, max_salts=4096) == 4096
+    with pytest.raises(ValueError):
+        salts_for(0.0, 10)
