@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests import support
-from verdant.plans import aggregates, columns, io, joins, layout, ordering
+from verdant.plans import aggregates, classify, columns, io, joins, layout, ordering
 
 
 def test_broadcast_join_keeps_the_large_side_in_place(spark, sf001):
@@ -73,3 +73,18 @@ def test_old_tract_count_pushes_its_filter_to_the_scan(spark, sf001):
     schemas = re.findall(r"ReadSchema: (struct<.*>)", plan)
     assert schemas == ["struct<AGE:double,RAD:int>"]
     assert "partial_count" in plan
+
+
+def test_split_reads_only_keys_and_covers_every_row(spark, sf001):
+    sides = classify.train_test_split(spark, sf001)
+    schemas = re.findall(r"ReadSchema: (struct<.*>)", support.plan_text(sides))
+    assert schemas == ["struct<sample_id:bigint,received_at:timestamp_ntz>"]
+    source = spark.read.parquet(f"{sf001}/flower_samples.parquet")
+    assert sides.count() == source.count()
+    share = sides.where(F.col("side") == "train").count() / sides.count()
+    assert 0.79 <= share <= 0.81
+    # Exact repeats of a delivery share a side.
+    per_key = sides.groupBy("sample_id", "received_at").agg(
+        F.countDistinct("side").alias("n")
+    )
+    assert per_key.where(F.col("n") > 1).count() == 0

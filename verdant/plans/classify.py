@@ -83,11 +83,13 @@ def train_test_split(
 ) -> DataFrame:
     """Every measurement row marked 'train' or 'test', about 80/20.
 
-    The side comes from a hash of the seed and the row's values, so it is
-    the same on every run and any partitioning.
+    The side comes from a hash of the seed and the row's key (specimen and
+    receipt time), so it is the same on every run and any partitioning.
+    Rows with equal keys are exact repeats of one delivery, so repeats still
+    land together, and only the two key columns are read from storage.
     """
-    samples = read_table(spark, data_dir, "flower_samples")
-    return with_side(samples, (0.8, 0.2), seed).select(*KEYS, "side")
+    keys = read_table(spark, data_dir, "flower_samples").select(*KEYS)
+    return with_side(keys, (0.8, 0.2), seed)
 
 
 
