@@ -24,7 +24,7 @@ from verdant.llm.storage import stored
 from verdant.operators.joins import broadcast_join
 
 # Documents of one source that a key range holds on average.
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 4_000
 
 
 def line_variety(text: Column) -> Column:

@@ -6,10 +6,21 @@ page, vector or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import language, lines, mixing, page_text, url_rules
+from verdant.llm import (
+    fingerprints,
+    language,
+    lines,
+    mixing,
+    packing,
+    page_text,
+    url_rules,
+    vectors,
+)
 from verdant.llm.storage import word_count
 from verdant.tables import read_table
 
@@ -71,3 +82,26 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and survival of every embedding at cosine 0.9."""
+    linked = vectors.link_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def pack_token_sequences(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Every document's pieces, packed into sequences of 4096 tokens.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, tokenizer, capacity=4096, end_id=1).drop("ids")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited copy, with their likeness."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
