@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from verdant.llm.storage import stored
+from verdant.operators.joins import broadcast_join
 
 # Steps of the search for one filling; the best one found so far is used then.
 SEARCH_STEPS = 2_000
@@ -238,7 +239,7 @@ def pack_documents(
                 names=[*batch.schema.names[:-1], "sequence_id", "offset"],
             )
 
-    ranked = pieces.join(first, ["length", "task"]).select(
+    ranked = broadcast_join(pieces, first, ["length", "task"], max_rows=500_000).select(
         *pieces.drop("task", "nth").columns, (F.col("nth") + F.col("first")).alias("rank")
     )
     schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")

@@ -18,6 +18,8 @@ from verdant.llm import (
     mixing,
     packing,
     page_text,
+    passages,
+    similar_sets,
     url_rules,
     vectors,
 )
@@ -105,3 +107,17 @@ def pack_token_sequences(
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, with their likeness."""
     return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document: five words, similarity 0.8."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_sets.link_similar_texts(docs, percent=80, words=5)
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents")
+    return passages.remove_repeated_passages(docs, window=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
