@@ -29,6 +29,9 @@ from verdant.llm.suffixes import same_bytes, suffix_array
 GRAM = 16
 # Never part of UTF-8; keeps stretches apart in a shard.
 _BETWEEN = b"\xff"
+# Bytes of stretches sorted at a time, and the slots they are divided by.
+PORTION = 2 << 20
+SLOTS = 256
 # Stretches, or anchors, that a task gathers before it hands them on.
 FLUSH = 1_000_000
 
@@ -195,14 +198,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             ends = np.searchsorted(part[order], np.arange(n + 1))
             bytes_at = np.append(0, np.cumsum(size[order], dtype=np.int64))[ends]
             used = np.flatnonzero(np.diff(ends)).tolist()
-            columns = [c[order] for c in (node, first, start, size)]
+            slot = (anchor & np.uint64(SLOTS - 1)).astype(np.uint8)
+            columns = [c[order] for c in (slot, node, first, start, size)]
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(used, pa.int64()),
-                    *(pa.array([c[ends[i] : ends[i + 1]].tobytes() for i in used], pa.binary()) for c in columns),
+                    *(
+                        pa.array([c[ends[i] : ends[i + 1]].tobytes() for i in used], pa.binary())
+                        for c in columns
+                    ),
                     pa.array([body[bytes_at[i] : bytes_at[i + 1]].tobytes() for i in used], pa.binary()),
                 ],
-                names=["part", "node", "first", "start", "size", "body"],
+                names=["part", "slot", "node", "first", "start", "size", "body"],
             )
 
         for batch in batches:
@@ -228,11 +235,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             yield dealt()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"node": np.int64, "first": np.int64, "start": np.int64, "size": np.int32, "body": np.uint8}
-        node, first, start, size, body = gather(batches, **kinds)
-        if len(node):
-            raw, ends = body.tobytes(), np.cumsum(size, dtype=np.int64)
-            pieces = [raw[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
+        slots, nodes, firsts, begins, size, body = gather(
+            batches, slot=np.uint8, node=np.int64, first=np.int64, start=np.int64, size=np.int32, body=np.uint8
+        )
+        ends = np.cumsum(size, dtype=np.int64)
+        # Equal windows share a slot, so a task can sort its shard in portions.
+        portions = 1 + len(body) // PORTION
+        for portion in range(portions):
+            own = np.flatnonzero(slots % portions == portion)
+            if not len(own):
+                continue
+            node, first, start = nodes[own], firsts[own], begins[own]
+            pieces = [
+                body[a:b].tobytes() for a, b in zip((ends - size)[own].tolist(), ends[own].tolist())
+            ]
             piece, begin, end = repeated_windows(pieces, first, window)
             yield deal(
                 n, node[piece].view(np.uint64),
@@ -259,7 +275,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     spans = (
         texts.join(shared, "node")
         .select("doc_id", "text", "node", "first", "anchors")
-        .mapInArrow(cut, "part long, node binary, first binary, start binary, size binary, body binary")
+        .mapInArrow(cut, "part long, slot binary, node binary, first binary, start binary, size binary, body binary")
         .repartition(n, "part")
         .mapInArrow(compare, "part long, node binary, begin binary, end binary")
         .repartition(n, "part")

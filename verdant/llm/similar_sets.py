@@ -33,6 +33,8 @@ from verdant.operators.joins import broadcast_join
 
 # Sets below this size use their shingles as signatures.
 SMALL = 100
+# 64-bit words of the bits that bound how far two sets differ.
+ODD_WORDS = 8
 # Signatures that a task gathers before it hands them on.
 FLUSH = 4_000_000
 
@@ -43,6 +45,15 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(total)[0] >> np.uint64(1))
 
 
+def odd_bits(shingles: np.ndarray) -> list[int]:
+    """Which of 512 classes hold an odd number of shingles, as 64-bit words.
+
+    Two sets differ in at least as many shingles as these bits do.
+    """
+    odd = np.bincount((mix(shingles) >> np.uint64(55)).astype(np.int64), minlength=64 * ODD_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 @dataclass
 class SignatureScheme:
     """Signatures for sets with a Jaccard similarity of ``percent`` or more."""
@@ -93,7 +104,8 @@ class SignatureScheme:
 
 def _rare_signatures(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """``signature`` and ``node``: the shared signatures of every set that must
-    hold one of those of any similar set."""
+    hold one of those of any similar set. ``company`` is how often others hold
+    the signatures of the node; it is largest for the original among copies."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +172,12 @@ def _rare_signatures(docs: DataFrame, percent: int, words: int) -> DataFrame:
             np.append(True, (node[1:] != node[:-1]) | (need[1:] != need[:-1]))[: len(node)]
         )
         count = np.diff(np.append(starts, len(node)))
+        company = np.repeat(np.add.reduceat(holders[order], starts), count) if len(starts) else node
         place = np.arange(len(node)) - np.repeat(starts, count)
         keep = place <= np.repeat(count, count) - need // 4
         yield pa.RecordBatch.from_arrays(
-            [pa.array(signature[keep].view(np.int64)), pa.array(node[keep])], names=["signature", "node"]
+            [pa.array(signature[keep].view(np.int64)), pa.array(node[keep]), pa.array(company[keep])],
+            names=["signature", "node", "company"],
         )
 
     packed = "part long, signature binary, node binary, need binary"
@@ -173,7 +187,7 @@ def _rare_signatures(docs: DataFrame, percent: int, words: int) -> DataFrame:
         .repartition(n, "part")
         .mapInArrow(shared, packed + ", holders binary")
         .repartition(n, "part")
-        .mapInArrow(cut, "signature long, node long")
+        .mapInArrow(cut, "signature long, node long, company long")
     )
 
 
@@ -228,17 +242,18 @@ def _similar_nodes(
     def hash_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(words)
         for batch in batches:
-            found = [(node_of(s), s.tobytes()) for s in hasher.sets(batch.column(0))]
+            found = [(node_of(s), s.tobytes(), len(s), odd_bits(s)) for s in hasher.sets(batch.column(0))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.binary()))],
-                names=["node", "shingles"],
+                [pa.array(c, t) for c, t in zip(zip(*found), types)],
+                names=["node", "shingles", "size", "odd"],
             )
 
+    types = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64())]
     held = signatures.select("node").distinct().join(nodes, "node").select("text_hash")
     sets = stored(
         broadcast_join(hashed, held, "text_hash")
         .select("text")
-        .mapInArrow(hash_again, "node long, shingles binary")
+        .mapInArrow(hash_again, "node long, shingles binary, size long, odd array<long>")
         .dropDuplicates(["node"]),
         "candidate-sets",
     )
@@ -253,30 +268,22 @@ def _similar_nodes(
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(sets.toDF("a", "sa"), "a")
-            .join(sets.toDF("b", "sb"), "b")
-            .mapInArrow(compare, "a long, b long")
+        shingles = sets.select("node", "shingles")
+        return stored(
+            pairs.join(shingles.toDF("a", "sa"), "a")
+            .join(shingles.toDF("b", "sb"), "b")
+            .mapInArrow(compare, "a long, b long"),
+            "similar",
         )
 
-    # Most groups hang together through their smallest or largest node.
-    links = None
-    for centre in (F.min, F.max):
-        stars = signatures.groupBy("signature").agg(centre("node").alias("a"))
-        pairs = (
-            signatures.join(stars, "signature")
-            .where(F.col("a") != F.col("node"))
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-            .distinct()
-        )
-        if links is not None:
-            pairs = pairs.join(links, ["a", "b"], "left_anti")
-        found = stored(similar(pairs), "similar")
-        links = found if links is None else links.union(found)
+    # Most groups hang together through the one that shares most with the rest.
+    centres = signatures.groupBy("signature").agg(F.max(F.struct("company", "node"))["node"].alias("a"))
+    stars = signatures.join(centres, "signature").where(F.col("a") != F.col("node"))
+    links = similar(stars.select("a", F.col("node").alias("b")).distinct())
     classes = connected_components(links)
 
     # What is left are candidates between groups that aren't connected yet.
-    placed = signatures.join(classes, "node", "left").withColumn(
+    placed = signatures.select("signature", "node").join(classes, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     split = (
@@ -285,15 +292,21 @@ def _similar_nodes(
         .where(F.col("low") < F.col("high"))
         .select("signature")
     )
-    open_rows = stored(placed.join(split, "signature"), "open-signatures")
-    x, y = open_rows.toDF("signature", "a", "ca"), open_rows.toDF("signature", "b", "cb")
-    rest = (
-        x.join(y, "signature")
-        .where((F.col("ca") != F.col("cb")) & (F.col("a") < F.col("b")))
-        .select("a", "b")
-        .distinct()
+    open_rows = stored(placed.join(split, "signature"), "open-signatures").join(
+        sets.select("node", "size", *[F.col("odd")[i].alias(f"odd{i}") for i in range(ODD_WORDS)]), "node"
+    )
+    x, y = open_rows.alias("x"), open_rows.alias("y")
+    apart = sum(
+        (F.bit_count(F.col(f"x.odd{i}").bitwiseXOR(F.col(f"y.odd{i}"))) for i in range(ODD_WORDS)), F.lit(0)
+    )
+    rest = x.join(
+        y,
+        (F.col("x.signature") == F.col("y.signature"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (F.col("x.node") < F.col("y.node"))
+        & (apart * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)),
     )
-    bridges = stored(similar(rest), "similar")
+    bridges = similar(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     if bridges.isEmpty():
         return classes
     return connected_components(links.union(bridges))
