@@ -143,13 +143,16 @@ def cut_into_pieces(
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def best_filling(lengths: Sequence[int], counts: Counter, space: int) -> list[int]:
+def best_filling(
+    lengths: Sequence[int], counts: Counter, space: int, deep: bool = True
+) -> list[int]:
     """Lengths that fill ``space`` with the least waste found.
 
     ``lengths`` is sorted and holds the keys of ``counts``. Each branch takes
     the longest piece that still fits first, so the first leaf is the best-fit
     filling, and a filling that a longer piece would improve is never kept. A
-    branch ends when even all shorter pieces could not beat the best waste.
+    branch ends as soon as nothing is wasted. Unless ``deep``, the first leaf is
+    the answer.
     """
     best: list[int] = []
     least, steps = space, 0
@@ -167,13 +170,17 @@ def best_filling(lengths: Sequence[int], counts: Counter, space: int) -> list[in
                 chosen.append(length)
                 search(space - length, i + 1, chosen)
                 chosen.pop()
+                if not deep:
+                    return
             i -= 1
 
     search(space, len(lengths), [])
     return best
 
 
-def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
+def fill_sequences(
+    counts: dict[int, int], capacity: int, deep: bool = True
+) -> list[tuple[list[int], int]]:
     """Fillings and how often each is used, until every piece has a place."""
     left = Counter(counts)
     lengths = sorted(left)
@@ -181,7 +188,7 @@ def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int
     while lengths:
         largest = lengths[-1]
         left[largest] -= 1
-        filling = [largest, *best_filling(lengths, left, capacity - largest)]
+        filling = [largest, *best_filling(lengths, left, capacity - largest, deep)]
         left[largest] += 1
         uses = Counter(filling)
         times = min(left[length] // n for length, n in uses.items())
@@ -218,7 +225,9 @@ def pack_documents(
     # A slot takes ``times`` pieces of one length, each into the next sequence.
     taken: Counter = Counter()
     slots, sequence = [], 0
-    for filling, times in fill_sequences(counts, capacity):
+    # Best fit alone is the incumbent that the search has to beat.
+    plans = [fill_sequences(counts, capacity, deep) for deep in (True, False)]
+    for filling, times in min(plans, key=lambda plan: sum(times for _, times in plan)):
         offset = 0
         for length in filling:
             slots.append((length, taken[length], sequence, offset))
