@@ -202,3 +202,21 @@ def test_label_ties_order_by_text_and_unseen_classes_still_score(spark):
     )
     got = {r["id"]: r["predicted_species"] for r in score(model, new, ["x1", "x2"], ["id"]).collect()}
     assert got == {"z1": "C", "z2": "b", "z3": None}
+
+
+def test_tuning_counts_classes_unknown_to_a_fold_as_wrong(spark):
+    from verdant.ml.split import with_fold
+    from verdant.ml.tuning import tune
+
+    # Made-up rows: two classes far apart, and one row of a third class.
+    rows = [(float(i % 2 * 10 + i / 100), "ab"[i % 2]) for i in range(60)] + [(5.0, "c")]
+    df = spark.createDataFrame(rows, "x double, species string")
+    result = tune(df, "logistic", {"regParam": [0.0]}, "species", ["x"])
+    folds = [r["fold"] for r in with_fold(df, 3, 7, "fold").collect()]
+    alone = folds[-1]
+    sizes = {f: folds.count(f) for f in set(folds)}
+    # All other rows are told apart, so only the row of the lone class is wrong.
+    want = sum((sizes[f] - (f == alone)) / sizes[f] for f in sizes) / len(sizes)
+    assert abs(result.mean_accuracy[0] - want) < 1e-9
+    odd = spark.createDataFrame([(0.0, "new")], "x double, species string")
+    assert result.best_model.transform(odd).count() == 1

@@ -21,12 +21,11 @@ from verdant.operators import (
     replicate_rows,
     salted_group_stats,
     salted_join,
-    salts_for,
     split_heavy_join,
     with_positions,
 )
 from verdant.operators.quality import merge_latest, read_latest
-from verdant.sources import read_csv, read_format, write_format, write_partitioned
+from verdant.sources import preview_csv, read_csv, read_format, write_format, write_partitioned
 
 
 def rows(df):
@@ -231,12 +230,12 @@ def test_broadcast_join_falls_back_for_few_wide_rows(spark):
     assert fits_broadcast(empty)
 
 
-@pytest.mark.parametrize("spread", ["rebalance", "salted", "as_is"])
+@pytest.mark.parametrize("spread", ["rebalance", "as_is"])
 def test_partitioned_write_modes_keep_every_row(spark, scratch_dir, spread):
     # One hot value holds most rows; a null value gets its own folder.
     data = [(i, "hot" if i % 10 else ("cold" if i % 20 else None)) for i in range(2000)]
     df = spark.createDataFrame(data, "id bigint, species string").repartition(4)
-    write_partitioned(df, f"{scratch_dir}/p", "species", spread=spread, files_per_value=3)
+    write_partitioned(df, f"{scratch_dir}/p", "species", spread=spread)
     back = read_format(spark, "parquet", f"{scratch_dir}/p", schema=df.schema)
     assert rows(back) == rows(df)
 
@@ -271,10 +270,23 @@ def test_heavy_keys_from_given_counts_match_a_scan(spark, skewed):
     assert rows(joined) == rows(left.join(right, "key"))
 
 
-def test_salt_count_grows_with_the_hot_key():
-    mib = 1024 * 1024
-    assert salts_for(1 / 3, 300 * mib, 100 * mib) == 1
-    assert salts_for(1 / 3, 3000 * mib, 100 * mib) == 10
-    assert salts_for(0.5, 10**15, 256 * mib, max_salts=4096) == 4096
-    with pytest.raises(ValueError):
-        salts_for(0.0, 10)
+def test_positions_hold_without_exchange_reuse(spark):
+    n = 300_000
+    rows = spark.range(n).select(
+        ((F.col("id") * 7919) % n).alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("text")
+    )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        placed = with_positions(rows, [F.col("key")])
+        assert placed.where(F.col("pos") != F.col("key") + 1).count() == 0
+        assert placed.count() == n
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_preview_allows_line_breaks_in_quoted_values(spark, scratch_dir):
+    path = f"{scratch_dir}/notes.csv"
+    with open(path, "w") as f:
+        f.write('id,note\n1,"two\nlines"\n2,one\n')
+    first, _ = preview_csv(spark, path, 2, multiline=True)
+    assert [tuple(r) for r in first.collect()] == [(1, "two\nlines"), (2, "one")]

@@ -77,3 +77,19 @@ def test_compacted_counts_equal_the_full_changelog(spark, scratch_dir):
     second = compact_site_counts(spark, table, f"{scratch_dir}/k2", compacted_path=first)
     assert as_dict(current_site_counts(spark, table, second)) == full
     assert full == {("ST-0001", T0.date()): (2, 3), ("ST-0003", T0.date()): (1, 1)}
+
+
+def test_very_late_rows_are_stored_once_and_counted(spark, scratch_dir):
+    uploads, table, counts = f"{scratch_dir}/up", f"{scratch_dir}/t", f"{scratch_dir}/n"
+    late = T0 - dt.timedelta(days=210)
+    _upload(spark, [_row(1, "ST-0001", T0, T0)], uploads)
+    for _ in range(2):
+        ingest_uploads(spark, uploads, table, f"{scratch_dir}/c1", FLOWER_SAMPLES)
+        site_daily_counts(spark, uploads, counts, f"{scratch_dir}/c2", FLOWER_SAMPLES)
+        # A specimen collected and received long before the newest row.
+        _upload(spark, [_row(2, "ST-0001", late, late)], uploads)
+    stored = ingest_uploads(spark, uploads, table, f"{scratch_dir}/c1", FLOWER_SAMPLES)
+    assert sorted(r["sample_id"] for r in stored.collect()) == [1, 2]
+    out = site_daily_counts(spark, uploads, counts, f"{scratch_dir}/c2", FLOWER_SAMPLES)
+    got = {r["collect_date"]: (r["n_specimens"], r["n_rows"]) for r in out.collect()}
+    assert got == {T0.date(): (1, 1), late.date(): (1, 2)}

@@ -107,15 +107,13 @@ def prepare_iterative_fit(spark, family: str) -> None:
 
 
 def training_partitions(df: DataFrame) -> int:
-    """Partitions for an iterative fit: as many as the input's file splits,
-    at most one per core of the cluster.
+    """Partitions for an iterative fit: as many as the input's file splits.
 
-    Iterative trainers run one small job per step, so on modest data fewer,
-    fuller partitions cost less scheduling, while large inputs arrive in many
-    splits and keep every core busy. No pass over the data is needed.
+    The number follows the size of the input alone, so it does not depend on
+    how many executors are up when the fit starts, and a partition never holds
+    more than a file split. No pass over the data is needed.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, df.rdd.getNumPartitions()))
+    return max(1, df.rdd.getNumPartitions())
 
 
 def fit_classifier(

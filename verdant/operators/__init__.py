@@ -7,7 +7,6 @@ from verdant.operators.joins import (
     fits_broadcast,
     heavy_keys,
     salted_join,
-    salts_for,
     split_heavy_join,
     write_bucketed,
 )
@@ -37,7 +36,6 @@ __all__ = [
     "replicate_rows",
     "salted_group_stats",
     "salted_join",
-    "salts_for",
     "split_heavy_join",
     "with_positions",
     "write_bucketed",

@@ -74,27 +74,6 @@ def broadcast_join(
     return large.join(small, keys, how)
 
 
-def salts_for(
-    key_share: float,
-    table_bytes: int,
-    target_task_bytes: int = 256 * 1024 * 1024,
-    max_salts: int = 4096,
-) -> int:
-    """Salts needed so the hottest key's rows fit tasks of about
-    ``target_task_bytes``.
-
-    ``key_share`` is the largest share of rows one key may hold (for example
-    ``1/3``) and ``table_bytes`` the size of the salted side. Each salt adds a
-    copy of the other side's rows for that key, so the count is capped at
-    ``max_salts``; beyond that, split the heavy keys out instead
-    (``split_heavy_join``).
-    """
-    if not 0 < key_share <= 1:
-        raise ValueError("key_share must lie in (0, 1]")
-    needed = -(-int(key_share * table_bytes) // max(1, target_task_bytes))
-    return max(1, min(max_salts, needed))
-
-
 def salt(n_salts: int) -> Column:
     """Salt in ``[0, n_salts)`` that deals rows round-robin within a partition.
 

@@ -35,9 +35,9 @@ def run_validation(
     ``clean_species``), the ``status=quarantined`` folder holds failed rows
     with all their columns and the first failed rule in ``reason``. One scan
     and one write, with no cached copy of the table, produce both. The
-    returned per-row outcome and the counts per status and reason are read
-    back from the stored folders, so together they provably hold every input
-    row once.
+    returned per-row outcome is read back from the stored folders, so together
+    they provably hold every input row once. The counts per status and reason
+    are stored beside them, in a folder of the same name ending in ``-counts``.
     """
     root = out_dir or fresh_dir(spark, "validation")
     samples = read_table(spark, data_dir, "flower_samples")
@@ -47,6 +47,8 @@ def run_validation(
     stored = spark.read.parquet(root)
     rows = stored.select("sample_id", "received_at", "status", "reason", "clean_species")
     counts = rows.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    write_format(counts, "parquet", f"{root}-counts")
+    counts = spark.read.parquet(f"{root}-counts")
     return ValidationRun(
         rows, counts, f"{root}/status=valid", f"{root}/status=quarantined"
     )

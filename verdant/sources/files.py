@@ -129,16 +129,17 @@ def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def preview_csv(
-    spark: SparkSession, path: str, n: int = 5
+    spark: SparkSession, path: str, n: int = 5, multiline: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """First ``n`` data rows of a CSV file, typed by inference, and its schema.
 
     Each file split keeps its rows in file order and splits are numbered in
     file order, so ordering by ``monotonically_increasing_id`` restores it.
     ``orderBy().limit(n)`` keeps n rows per task and merges them, so no task
-    ever holds more than n rows.
+    ever holds more than n rows. ``multiline`` allows line breaks inside quoted
+    values (see ``read_csv``).
     """
-    df = read_csv(spark, path)
+    df = read_csv(spark, path, multiline=multiline)
     first = (
         df.withColumn("_pos", F.monotonically_increasing_id())
         .orderBy("_pos")
@@ -154,7 +155,6 @@ def write_partitioned(
     key: str,
     fmt: str = "parquet",
     spread: str = "rebalance",
-    files_per_value: int = 8,
     **options: str,
 ) -> None:
     """Write one folder per value of ``key`` (null gets its own folder).
@@ -167,17 +167,11 @@ def write_partitioned(
       key holding a third of the table) is split over as many tasks as its
       size needs. The number of files per value therefore grows with the
       data, not with a fixed setting.
-    - ``"salted"``: rows are shuffled on the key plus a salt in
-      ``[0, files_per_value)``, so each value is written by at most that many
-      tasks.
     - ``"as_is"``: no shuffle; each task writes one file per value it holds,
       which suits input already spread over a modest number of partitions.
     """
     if spread == "rebalance":
         shaped = df.hint("rebalance", key)
-    elif spread == "salted":
-        salt = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_value))
-        shaped = df.repartition(F.col(key), salt)
     elif spread == "as_is":
         shaped = df
     else:

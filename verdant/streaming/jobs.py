@@ -10,7 +10,8 @@ and restarting between uploads loses and repeats nothing.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,11 +37,6 @@ def read_uploads(
     )
 
 
-def event_time(col: str) -> Column:
-    """A wall-clock timestamp as the instant type that watermarks require."""
-    return F.col(col).cast(T.TimestampType())
-
-
 def _run_available(writer, checkpoint: str, target: str | None = None) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     handle = query.start(target) if target is not None else query.start()
@@ -50,6 +46,44 @@ def _run_available(writer, checkpoint: str, target: str | None = None) -> None:
         raise error
 
 
+def _store_new_rows(
+    rows: DataFrame, table_path: str, checkpoint: str, keys: tuple[str, ...], time_col: str
+) -> None:
+    """Append the rows of a stream whose ``keys`` are not stored yet.
+
+    The table is partitioned by the day of ``time_col`` and by micro-batch.
+    Equal deliveries have equal times, so a batch is compared only with the
+    stored rows of its own days, however old they are. A replayed batch
+    replaces its own partitions.
+    """
+    columns = rows.columns
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(list(keys)).withColumn("_day", F.to_date(time_col).cast("string"))
+        # One value per calendar day in the batch.
+        days = [r[0] for r in new.select("_day").distinct().collect()]
+        try:
+            stored = spark.read.parquet(table_path)
+            earlier = stored.where(
+                F.col("_day").cast("string").isin(days) & (F.col("_batch") != batch_id)
+            )
+            new = new.join(earlier.select(*keys), list(keys), "left_anti")
+        except AnalysisException as err:
+            # Before the first batch there is no table.
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+        (
+            new.select(*columns, "_day", F.lit(batch_id).alias("_batch"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_day", "_batch")
+            .parquet(table_path)
+        )
+
+    _run_available(rows.writeStream.foreachBatch(store), checkpoint)
+
+
 def ingest_uploads(
     spark: SparkSession,
     upload_dir: str,
@@ -58,26 +92,15 @@ def ingest_uploads(
     schema: T.StructType,
     keys: tuple[str, ...] = ("sample_id", "received_at"),
     time_col: str = "received_at",
-    lateness: str = "7 days",
 ) -> DataFrame:
     """Append newly uploaded rows to a Parquet table, each delivery once.
 
-    Exact re-deliveries (equal ``keys``) are dropped by streaming
-    de-duplication. Its state is keyed by the event time as well, so the
-    watermark (``lateness`` behind the newest ``time_col`` seen) retires
-    old keys and the state stays bounded. Uploads are expected in event-time
-    order; a row more than ``lateness`` older than the newest row already
-    processed is treated as late. The file sink commits each micro-batch
-    exactly once. Returns the stored table.
+    Exact re-deliveries (equal ``keys``, which include ``time_col``) are
+    dropped. Rows may come in any order and any time late; none is lost.
+    Returns the stored table.
     """
-    rows = read_uploads(spark, upload_dir, schema).withColumn("_event", event_time(time_col))
-    unique = (
-        rows.withWatermark("_event", lateness)
-        .dropDuplicates([*keys, "_event"])
-        .drop("_event")
-    )
-    _run_available(unique.writeStream.format("parquet").outputMode("append"), checkpoint, table_path)
-    return spark.read.schema(schema).parquet(table_path)
+    _store_new_rows(read_uploads(spark, upload_dir, schema), table_path, checkpoint, keys, time_col)
+    return spark.read.parquet(table_path).select(*schema.names)
 
 
 def site_daily_counts(
@@ -86,50 +109,41 @@ def site_daily_counts(
     table_path: str,
     checkpoint: str,
     schema: T.StructType,
-    lateness: str = "201 days",
 ) -> DataFrame:
     """Running counts of distinct specimens and rows per site and day.
 
-    A streaming aggregation keeps one counter per (site, collection day,
-    specimen). Its event time is the start of the collection day, and the
-    watermark keeps counting rows that arrive up to ``lateness`` after that
-    (200 days after collection plus the day itself), then retires the counter.
-    Each micro-batch writes the counters it changed into its own batch
-    partition of ``table_path``, replacing that partition, so a replayed
-    batch rewrites the same rows. Returns the current counts per site and day.
+    Each micro-batch stores its own counts per site, collection day and
+    specimen in its own partition of ``table_path``, so a replayed batch
+    replaces them. Counts of all batches add up, whatever the order and however
+    late a row arrives, and the stream keeps no state. Returns the current
+    counts per site and day.
     """
-    rows = (
-        read_uploads(spark, upload_dir, schema)
-        .withColumn("collect_date", F.to_date("collected_at"))
-        .withColumn("_day_start", F.col("collect_date").cast(T.TimestampType()))
-    )
-    counters = (
-        rows.withWatermark("_day_start", lateness)
-        .groupBy("site_code", "collect_date", "_day_start", "sample_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .drop("_day_start")
+    rows = read_uploads(spark, upload_dir, schema).select(
+        "site_code", F.to_date("collected_at").alias("collect_date"), "sample_id"
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
+            batch.groupBy(*_COUNTER_KEYS)
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(table_path)
         )
 
-    _run_available(counters.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    _run_available(rows.writeStream.foreachBatch(store), checkpoint)
     return current_site_counts(spark, table_path)
 
 
 _COUNTER_KEYS = ["site_code", "collect_date", "sample_id"]
 
 
-def _newest_counters(counters: DataFrame) -> DataFrame:
-    """Per counter, the value written by the newest batch, with that batch."""
+def _summed_counters(counters: DataFrame) -> DataFrame:
+    """Per counter, the sum over its batches and the newest of them."""
     return counters.groupBy(*_COUNTER_KEYS).agg(
-        F.max_by("n_rows", "batch_id").alias("n_rows"),
+        F.sum("n_rows").alias("n_rows"),
         F.max("batch_id").alias("batch_id"),
     )
 
@@ -162,7 +176,7 @@ def compact_site_counts(
 ) -> str:
     """Fold the stored counter batches into one table at ``out_path``.
 
-    Each counter keeps its newest value and the batch that wrote it, so
+    Each counter keeps its sum and the newest batch in it, so
     ``current_site_counts(spark, table_path, out_path)`` reads this table plus
     only the batches written afterwards. ``compacted_path`` names an earlier
     compaction to build on. The changelog itself is left untouched; the new
@@ -171,8 +185,8 @@ def compact_site_counts(
     """
     if out_path in (table_path, compacted_path):
         raise ValueError("out_path must be a new location")
-    newest = _newest_counters(_counters_since(spark, table_path, compacted_path))
-    newest.write.mode("overwrite").parquet(out_path)
+    summed = _summed_counters(_counters_since(spark, table_path, compacted_path))
+    summed.write.mode("overwrite").parquet(out_path)
     return out_path
 
 
@@ -181,11 +195,11 @@ def current_site_counts(
 ) -> DataFrame:
     """Distinct specimens and rows per site and day from the stored counters.
 
-    The newest batch's value of each counter is its current count. With
+    The batches' values of a counter add up to its current count. With
     ``compacted_path`` (see ``compact_site_counts``) only the batches written
     after that compaction are read from the changelog.
     """
-    latest = _newest_counters(_counters_since(spark, table_path, compacted_path))
+    latest = _summed_counters(_counters_since(spark, table_path, compacted_path))
     return latest.groupBy("site_code", "collect_date").agg(
         F.count(F.lit(1)).alias("n_specimens"),
         F.sum("n_rows").cast("bigint").alias("n_rows"),
@@ -199,12 +213,12 @@ def score_uploads(
     table_path: str,
     checkpoint: str,
     schema: T.StructType,
-    lateness: str = "7 days",
 ) -> DataFrame:
     """Score newly uploaded rows with a saved classifier; store each once.
 
     The model is loaded once and applied to each micro-batch on the
-    executors. Re-deliveries of a row are scored but stored only once.
+    executors. Re-deliveries of a row are scored but stored only once; rows may
+    arrive any time late.
     """
     model = PipelineModel.load(model_path)
     rows = read_uploads(spark, upload_dir, schema)
@@ -215,11 +229,5 @@ def score_uploads(
         ["sample_id", "received_at"],
         with_probability=False,
     )
-    unique = (
-        scored.withColumn("_event", event_time("received_at"))
-        .withWatermark("_event", lateness)
-        .dropDuplicates(["sample_id", "received_at", "_event"])
-        .drop("_event")
-    )
-    _run_available(unique.writeStream.format("parquet").outputMode("append"), checkpoint, table_path)
+    _store_new_rows(scored, table_path, checkpoint, ("sample_id", "received_at"), "received_at")
     return spark.read.parquet(table_path).select("sample_id", "received_at", PREDICTED)
