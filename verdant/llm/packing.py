@@ -34,7 +34,7 @@ from verdant.operators.joins import broadcast_join
 # Steps of the search for one filling; the best one found so far is used then.
 SEARCH_STEPS = 2_000
 # Words whose ids a worker remembers; about 400 bytes each.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 200_000
 # White space to str.split but not to every tokenizer, and the one letter whose
 # lower case depends on its place in the word.
 _CONTEXT = re.compile("[\x1c-\x1fΣ]")
