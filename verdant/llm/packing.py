@@ -137,6 +137,8 @@ def cut_into_pieces(
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names
                 )
+        # Workers live on; later stages get the memory.
+        encoder.clear()
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
     names = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
