@@ -36,7 +36,7 @@ SMALL = 100
 # 64-bit words of the bits that bound how far two sets differ.
 ODD_WORDS = 8
 # Signatures that a task gathers before it hands them on.
-FLUSH = 500_000
+FLUSH = 100_000
 
 
 def node_of(shingles: np.ndarray) -> int:

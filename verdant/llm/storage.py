@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.session import fresh_dir
@@ -12,6 +14,25 @@ from verdant.session import fresh_dir
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# Size at which a batch of rows on its way to a Python worker is closed.
+BATCH_BYTES = "4m"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python workers in batches of few megabytes.
+
+    The default counts rows, so that a batch of long texts takes much memory
+    in the executor and again in its worker.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 def stored(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
@@ -23,7 +44,8 @@ def stored(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with small_batches(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
