@@ -151,5 +151,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     names = ["lang_pred", "score", "mixture"]
-    found = docs.drop(*names).withColumn("_language", predict(F.col("text")))
+    # Without the mark, a filter on the result would run the function again.
+    once = predict.asNondeterministic()
+    found = docs.drop(*names).withColumn("_language", once(F.col("text")))
     return found.withColumns({n: F.col("_language")[n] for n in names}).drop("_language")
