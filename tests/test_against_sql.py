@@ -89,6 +89,11 @@ CASES = [
     (sql.sql_group_by, sql.CLASS_MEANS_SQL),
     (layout.repartition_table, layout.MEASUREMENT_KEYS_WITH_SPECIES_SQL),
     (layout.coalesce_table, layout.MEASUREMENT_KEYS_WITH_SPECIES_SQL),
+    (classify.eval_confusion, classify.FIXED_SCORER_CONFUSION_SQL),
+    (classify.eval_per_class, classify.FIXED_SCORER_PER_CLASS_SQL),
+    (classify.eval_log_loss, classify.FIXED_SCORER_LOG_LOSS_SQL),
+    (aggregates.site_species_table, aggregates.SITE_SPECIES_SQL),
+    (ordering.top_earners_per_department, ordering.TOP_EARNERS_SQL),
 ]
 
 

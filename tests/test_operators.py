@@ -290,3 +290,11 @@ def test_preview_allows_line_breaks_in_quoted_values(spark, scratch_dir):
         f.write('id,note\n1,"two\nlines"\n2,one\n')
     first, _ = preview_csv(spark, path, 2, multiline=True)
     assert [tuple(r) for r in first.collect()] == [(1, "two\nlines"), (2, "one")]
+
+
+def test_merge_refuses_another_bucket_count(spark, scratch_dir):
+    batch = spark.range(100).select("id", F.lit(1).alias("version"))
+    merge_latest(spark, batch, f"{scratch_dir}/t", "id", "version", n_buckets=4)
+    with pytest.raises(ValueError):
+        merge_latest(spark, batch, f"{scratch_dir}/t", "id", "version", n_buckets=8)
+    assert read_latest(spark, f"{scratch_dir}/t").count() == 100

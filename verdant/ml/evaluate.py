@@ -6,6 +6,8 @@ table has at most classes-squared rows, so everything after it is cheap.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,74 @@ def confusion_counts(df: DataFrame, label_col: str, prediction_col: str) -> Data
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def confusion_table(
+    df: DataFrame, label_col: str, prediction_col: str, classes: Sequence[str]
+) -> DataFrame:
+    """``species``, ``predicted_species`` and ``n_rows`` for every pair of
+    ``classes``; labels and predictions are positions in that list."""
+    names = F.array(*[F.lit(c) for c in classes])
+    pairs = (
+        df.sparkSession.range(1)
+        .select(F.posexplode(names).alias("label", "species"))
+        .select("*", F.posexplode(names).alias("prediction", "predicted_species"))
+    )
+    counts = confusion_counts(df, label_col, prediction_col)
+    return pairs.join(counts, ["label", "prediction"], "left").select(
+        "species", "predicted_species", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows")
+    )
+
+
+def class_measures(confusion: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Counts, precision, recall, F1 and false positive rate of each class.
+
+    ``confusion`` is a table as ``confusion_table`` makes it. A ratio whose
+    divisor is 0 is 0.
+    """
+    is_label = F.col("species") == F.col("class")
+    is_predicted = F.col("predicted_species") == F.col("class")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0)).cast("bigint")
+
+    counts = (
+        confusion.withColumn("class", F.explode(F.array(*[F.lit(c) for c in classes])))
+        .groupBy("class")
+        .agg(
+            rows_where(is_label).alias("n_label"),
+            rows_where(is_predicted).alias("n_predicted"),
+            rows_where(is_label & is_predicted).alias("n_correct"),
+            rows_where(~is_label).alias("n_other"),
+        )
+    )
+    correct, predicted, label = F.col("n_correct"), F.col("n_predicted"), F.col("n_label")
+    return counts.select(
+        F.col("class").alias("species"),
+        "n_label",
+        "n_predicted",
+        "n_correct",
+        _safe_ratio(correct, predicted).alias("precision"),
+        _safe_ratio(correct, label).alias("recall"),
+        _safe_ratio(2 * correct, predicted + label).alias("f1"),
+        _safe_ratio(predicted - correct, F.col("n_other")).alias("false_positive_rate"),
+    )
+
+
+def log_loss(df: DataFrame, label_col: str, logits: Column, least: float = 1e-15) -> DataFrame:
+    """One row: ``n_rows`` and the mean of -ln(p) over them, null without rows.
+
+    p is the softmax of ``logits`` at the row's label, at least ``least``. The
+    largest logit is subtracted first, so large ones don't overflow.
+    """
+    scored = df.select(F.col(label_col).cast("int").alias("label"), logits.alias("logits"))
+    top = F.array_max("logits")
+    total = F.aggregate("logits", F.lit(0.0), lambda acc, x: acc + F.exp(x - top))
+    loss = F.log(total) + top - F.col("logits")[F.col("label")]
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.least(loss, -F.log(F.lit(least)))).alias("log_loss"),
+    )
+
+
 def _safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 

@@ -107,6 +107,9 @@ def merge_latest(
     count follows ``spark.sql.shuffle.partitions`` (shuffle partitions divided
     by buckets, at least one), so a large table's merge runs as wide as the
     cluster's other shuffles instead of one task per bucket.
+
+    Every stored row names the bucket count. A merge with another count would
+    miss the stored versions of its keys, so it is refused with a ValueError.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
     columns = batch.columns
@@ -115,7 +118,11 @@ def merge_latest(
     if not touched:
         return
     try:
-        stored = spark.read.parquet(table_path).where(F.col("_bucket").isin(touched))
+        table = spark.read.parquet(table_path)
+        row = table.select("_n_buckets").first()
+        if row and row[0] != n_buckets:
+            raise ValueError(f"the table has {row[0]} buckets, not {n_buckets}")
+        stored = table.where(F.col("_bucket").isin(touched))
         candidates = incoming.unionByName(stored.select(*columns, "_bucket"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
@@ -136,7 +143,7 @@ def merge_latest(
         .agg(F.max_by(F.struct(*columns), F.col(version)).alias("_row"))
     )
     (
-        latest.select("_row.*", "_bucket")
+        latest.select("_row.*", F.lit(n_buckets).alias("_n_buckets"), "_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
@@ -145,5 +152,5 @@ def merge_latest(
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(table_path).drop("_bucket")
+    """The merged table without its bucket columns."""
+    return spark.read.parquet(table_path).drop("_bucket", "_n_buckets")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from verdant.operators import replicate_rows as repeat_rows
 from verdant.operators import salted_group_stats
+from verdant.operators.quality import clean_label
 from verdant.tables import read_table
 
 
@@ -199,3 +200,31 @@ SELECT sample_id, received_at, site_code, species FROM flower_samples WHERE spec
 UNION ALL
 SELECT sample_id, received_at, site_code, species FROM flower_samples WHERE site_code = 'ST-0001'
 """
+
+
+def site_species_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurement rows of each site by species, one column per species.
+
+    Case and outer white space of species don't matter. Counts are formed
+    before the shuffle, so a hot site costs no more than others.
+    """
+    samples = read_table(spark, data_dir, "flower_samples").select(
+        "site_code", clean_label("species").alias("kind")
+    )
+    known = ["setosa", "versicolor", "virginica"]
+    return samples.groupBy("site_code").agg(
+        *[F.count_if(F.col("kind") == name).alias(name) for name in known],
+        F.count_if(~F.col("kind").isin(known)).alias("other"),
+        F.count_if(F.col("kind").isNull()).alias("unlabelled"),
+    )
+
+
+SITE_SPECIES_SQL = """
+SELECT site_code, COUNT(*) FILTER (kind = 'setosa') AS setosa,
+       COUNT(*) FILTER (kind = 'versicolor') AS versicolor,
+       COUNT(*) FILTER (kind = 'virginica') AS virginica,
+       COUNT(*) FILTER (kind NOT IN ('setosa', 'versicolor', 'virginica')) AS other,
+       COUNT(*) FILTER (kind IS NULL) AS unlabelled
+FROM (SELECT site_code, lower(trim(species, ' ' || chr(9))) AS kind FROM flower_samples)
+GROUP BY site_code
+"""

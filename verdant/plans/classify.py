@@ -32,6 +32,7 @@ from verdant.ml import (
     with_side,
 )
 from verdant.ml.evaluate import accuracy as accuracy_table
+from verdant.ml.evaluate import class_measures, confusion_table, log_loss
 from verdant.ml.features import FEATURES
 from verdant.ml.models import PREDICTED, has_probability, scoring_stages, training_partitions
 from verdant.operators import persisted
@@ -421,14 +422,19 @@ FROM (
 """
 
 
-def _canonical_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _canonical_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete rows of the three species, with ``label``, the class number."""
     rows = read_table(spark, data_dir, "flower_samples").where(
         F.col(LABEL_COL).isin(CANONICAL_SPECIES)
     )
     rows = complete_rows(rows, LABEL_COL, MEASURES)
     label = F.array_position(F.array(*[F.lit(s) for s in CANONICAL_SPECIES]), F.col(LABEL_COL)) - 1
-    return rows.select(
-        label.cast("double").alias("label"),
+    return rows.select(*MEASURES, label.cast("double").alias("label"))
+
+
+def _canonical_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _canonical_rows(spark, data_dir).select(
+        "label",
         best_class(_fixed_scores()).cast("double").alias("prediction"),
     )
 
@@ -500,6 +506,67 @@ UNION ALL SELECT 'hamming_loss', 1 - (SELECT ok / n FROM tot)
 """
 
 
+def eval_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the fixed scorer takes each species for each, zeros included."""
+    return confusion_table(_canonical_predictions(spark, data_dir), "label", "prediction", CANONICAL_SPECIES)
+
+
+_FIXED_PREDICTIONS = """
+WITH p AS (
+  SELECT species, petal_length AS x,
+         CASE WHEN petal_length <= 2.5 THEN 'setosa' WHEN petal_length > 4.85 THEN 'virginica'
+              ELSE 'versicolor' END AS predicted_species
+  FROM flower_samples
+  WHERE species IN ('setosa', 'versicolor', 'virginica')
+    AND sepal_length IS NOT NULL AND sepal_width IS NOT NULL
+    AND petal_length IS NOT NULL AND petal_width IS NOT NULL
+),
+names AS (SELECT unnest(['setosa', 'versicolor', 'virginica']) AS name)
+"""
+
+FIXED_SCORER_CONFUSION_SQL = _FIXED_PREDICTIONS + """
+SELECT a.name AS species, b.name AS predicted_species,
+       (SELECT COUNT(*) FROM p WHERE p.species = a.name AND p.predicted_species = b.name) AS n_rows
+FROM names a, names b
+"""
+
+
+def eval_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and false positive rate of each species."""
+    return class_measures(eval_confusion(spark, data_dir), CANONICAL_SPECIES)
+
+
+FIXED_SCORER_PER_CLASS_SQL = _FIXED_PREDICTIONS + """,
+n AS (
+  SELECT name, COUNT(*) FILTER (species = name) AS n_label,
+         COUNT(*) FILTER (predicted_species = name) AS n_predicted,
+         COUNT(*) FILTER (species = name AND predicted_species = name) AS n_correct,
+         COUNT(*) FILTER (species <> name) AS n_other
+  FROM names LEFT JOIN p ON TRUE GROUP BY name
+)
+SELECT name AS species, n_label, n_predicted, n_correct,
+       COALESCE(n_correct / NULLIF(n_predicted, 0), 0) AS "precision",
+       COALESCE(n_correct / NULLIF(n_label, 0), 0) AS recall,
+       COALESCE(2 * n_correct / NULLIF(n_predicted + n_label, 0), 0) AS f1,
+       COALESCE((n_predicted - n_correct) / NULLIF(n_other, 0), 0) AS false_positive_rate
+FROM n
+"""
+
+
+def eval_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log loss of the fixed scorer, its scores taken as logits."""
+    return log_loss(_canonical_rows(spark, data_dir), "label", _fixed_scores())
+
+
+FIXED_SCORER_LOG_LOSS_SQL = _FIXED_PREDICTIONS + """
+SELECT COUNT(*) AS n_rows, AVG(-LN(GREATEST(1e-15, 1 / CASE species
+         WHEN 'setosa' THEN 1 + EXP(LEAST(700, x - 2.5)) + EXP(LEAST(700, 2 * x - 7.35))
+         WHEN 'versicolor' THEN 1 + EXP(2.5 - x) + EXP(LEAST(700, x - 4.85))
+         ELSE 1 + EXP(4.85 - x) + EXP(7.35 - 2 * x) END))) AS log_loss
+FROM p
+"""
+
+
 def score_saved_model(
     spark: SparkSession, data_dir: str, model_path: str, target: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.operators import with_positions
@@ -59,3 +59,26 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 FIRST_PASSENGERS_SQL = "SELECT * FROM passengers ORDER BY passenger_id LIMIT 5"
+
+
+def top_earners_per_department(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """Employees on the first ``places`` ranks of their department by salary.
+
+    Equal salaries share a rank. Spark drops lower ranks before the shuffle.
+    """
+    paid = read_table(spark, data_dir, "employees").where(F.col("salary").isNotNull())
+    by_salary = Window.partitionBy("department").orderBy(F.col("salary").desc())
+    return (
+        paid.withColumn("salary_rank", F.rank().over(by_salary))
+        .where(F.col("salary_rank") <= places)
+        .select("emp_id", "department", "salary_rank", "name", "salary")
+    )
+
+
+TOP_EARNERS_SQL = """
+SELECT emp_id, department, salary_rank, name, salary
+FROM (
+  SELECT *, RANK() OVER (PARTITION BY department ORDER BY salary DESC) AS salary_rank
+  FROM employees WHERE salary IS NOT NULL
+) WHERE salary_rank <= 3
+"""
