@@ -66,30 +66,22 @@ def quantile_cuts(
     df: DataFrame,
     feature_cols: Sequence[str],
     n_bins: int = 32,
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Approximate cut points dividing each feature into ``n_bins`` equal bins.
 
     One row per feature and ``q`` in ``1..n_bins-1``: ``cut`` is a value of the
     feature whose rank is within ``1/accuracy`` of the relative rank
-    ``q / n_bins``. Each feature's sketch is merged from per-task partial
-    sketches, so the cost is one pass with a tiny shuffle.
+    ``q / n_bins``. All features are sketched in one pass over the rows, and
+    only the sketches of the tasks are shuffled.
     """
     probs = [q / n_bins for q in range(1, n_bins)]
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                    for c in feature_cols
-                ]
-            )
-        ).alias("fv")
-    ).select("fv.feature", "fv.value")
-    sketches = long.groupBy("feature").agg(
-        F.percentile_approx("value", probs, accuracy).alias("cuts")
+    sketches = df.agg(
+        *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in feature_cols]
+    )
+    cuts = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("cuts")) for c in feature_cols])
+    return (
+        sketches.select(F.inline(cuts))
+        .select("feature", F.posexplode("cuts").alias("pos", "cut"))
+        .select("feature", (F.col("pos") + 1).cast("int").alias("q"), "cut")
     )
-    return sketches.select(
-        "feature",
-        F.posexplode("cuts").alias("pos", "cut"),
-    ).select("feature", (F.col("pos") + 1).cast("int").alias("q"), "cut")

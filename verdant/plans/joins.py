@@ -117,12 +117,13 @@ def join_bucketed(
     samples = read_table(spark, data_dir, "flower_samples").select(
         "sample_id", "received_at"
     )
-    current = samples.groupBy("sample_id").agg(
-        F.max("received_at").alias("latest_received_at")
-    )
     raw_table = write_bucketed(
         samples, fresh_dir(spark, "deliveries"), "sample_id", buckets
     )
+    # Grouped from the stored buckets, where a specimen's rows lie together.
+    current = spark.table(raw_table).groupBy("sample_id").agg(
+        F.max("received_at").alias("latest_received_at")
+    )
     current_table = write_bucketed(
         current, fresh_dir(spark, "current"), "sample_id", buckets
     )
