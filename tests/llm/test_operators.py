@@ -143,6 +143,27 @@ def test_page_text_keeps_the_article_only():
     assert page_text.main_text(None) == page_text.main_text("") == ""
 
 
+def test_page_text_keeps_all_lines_between_surge_and_dive():
+    body = "word " * 60
+    menu = "".join(f"<li><a href=/{w}>{w}</a></li>" for w in WORDS)
+    items = [f"item {i} of a short list" for i in range(6)]
+    inner = "".join(
+        ["<h1>Title</h1><p>By someone</p><p>Today</p>", f"<p>{body}</p><ul>"]
+        + [f"<li>{item}</li>" for item in items]
+        + [f"</ul><p><a href=/x>A linked paragraph</a></p><p>{body}</p><p>One.</p><p>Two.</p><p>Three.</p>"]
+    )
+    want = " ".join(
+        ["Title By someone Today", body.strip(), *items, "A linked paragraph", body.strip(), "One. Two. Three."]
+    )
+    assert page_text.main_text(f"<ul>{menu}</ul><div>{inner}</div><ul>{menu}</ul>") == want
+    assert page_text.main_text(f"<ul>{menu}</ul><article>{inner}</article><p>Imprint</p>") == want
+    # A teaser marked as an article does not stand for the page.
+    teaser = "<article>Read this next</article>"
+    assert page_text.main_text(f"<div>{inner}</div><ul>{menu}</ul>{teaser}") == want
+    assert page_text.main_text("<p>a</p>" * 30) == " ".join("a" * 30)
+    assert page_text.main_text(f"<ul>{menu}</ul>") == ""
+
+
 def test_language_of_mixed_and_empty_texts(spark):
     two = {"aa": "lopo mopo topo lomo", "bb": "krix wrix zrik xirk"}
     rows = [(f"{text} {i}", lang) for lang, text in two.items() for i in range(30)]

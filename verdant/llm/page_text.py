@@ -1,11 +1,12 @@
 """Find the main text of web pages from the distribution of text over lines.
 
 Markup is stripped so that every block of the page becomes one line. Text
-lengths are summed over a window of lines sliding down the page. Where the sum
-surges the article begins, where it dives the article ends, and the lines
-between stay. Boilerplate that the markup names (menus, footers, forms,
-adverts, comments and so on) never becomes a line. Where the page marks its
-article, only lines inside it have length.
+lengths are summed over a window of lines sliding down the page. The article
+begins where the sum first surges and ends where it last dives, and all lines
+between stay, short and linked ones too. Boilerplate that the markup names
+(menus, footers, forms, adverts, comments and so on) never becomes a line.
+Where the page marks its article and most text is inside, those lines weigh
+more and the others nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 # Lines whose text lengths are summed.
 WINDOW = 3
-# Characters in a window at which text surges, on pages without a marked article.
+# Characters in a window at which text surges.
 SURGE = 120
 
 # Elements whose content is never article text.
@@ -122,25 +123,46 @@ def page_lines(page: str) -> Iterator[tuple[str, int, bool]]:
         yield line()
 
 
+def _weights(lines: list[tuple[str, int, bool]]) -> list[int]:
+    """What each line adds to its windows: its characters outside links.
+
+    Teasers are marked as articles too, so the mark counts only where it holds
+    at least half of the text. Then each line inside surges by itself.
+    """
+    own = [max(0, len(text) - linked) for text, linked, _ in lines]
+    marked = sum(len(text) for text, _, inside in lines if inside)
+    if marked and marked >= sum(n for n, (_, _, inside) in zip(own, lines) if not inside):
+        return [(SURGE + len(text)) * inside for text, _, inside in lines]
+    return own
+
+
+def article_span(weights: list[int]) -> tuple[int, int]:
+    """First line of the article and the one after its last.
+
+    From the first and the last window that surge, the article reaches on to
+    where a whole window weighs nothing.
+    """
+    sums = [0, *accumulate(weights)]
+    windows = [b - a for a, b in zip(sums, sums[WINDOW:] or sums[-1:])]
+    # On a page of little text the fullest window is the surge.
+    surge = min(SURGE, max(windows))
+    if not surge:
+        return 0, 0
+    surging = [i for i, window in enumerate(windows) if window >= surge]
+    first, last = surging[0], surging[-1]
+    while first and windows[first - 1]:
+        first -= 1
+    while last + 1 < len(windows) and windows[last + 1]:
+        last += 1
+    heavy = [i for i in range(first, min(last + WINDOW, len(weights))) if weights[i]]
+    return heavy[0], heavy[-1] + 1
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its lines joined by one space; "" without one."""
     lines = [line for line in page_lines(page or "") if line[0]]
-    marked = any(inside for _, _, inside in lines)
-    if marked:
-        lengths, surge = [len(text) * inside for text, _, inside in lines], 1
-    else:
-        lengths, surge = [max(0, len(text) - linked) for text, linked, _ in lines], SURGE
-    # A short page has all its text within one window's worth of surge.
-    surge = min(surge, max(1, sum(lengths) // 2))
-    sums = [0, *accumulate(lengths)]
-    within = [False] * len(lines)
-    for i in range(len(lines)):
-        end = min(i + WINDOW, len(lines))
-        if sums[end] - sums[i] >= surge:
-            within[i:end] = [True] * (end - i)
-    return " ".join(
-        text for (text, _, _), length, keep in zip(lines, lengths, within) if keep and length
-    )
+    begin, end = article_span(_weights(lines))
+    return " ".join(text for text, _, _ in lines[begin:end])
 
 
 def extract_main_text(pages: DataFrame, column: str = "html", name: str = "text") -> DataFrame:
