@@ -247,6 +247,18 @@ def test_fingerprints_of_edits(docs, rows):
         assert 0 <= row.near_edited <= 1 and 0 <= row.near_next <= 1
 
 
+def test_fingerprints_read_all_of_a_short_text():
+    rng = random.Random(4)
+    for size in range(10, 110, 10):
+        for _ in range(10):
+            opening = " ".join(rng.choices(WORDS, k=60))[:size].encode()
+            one, two = (fingerprints.digest(opening + end) for end in (b" to the north", b" by the south"))
+            assert fingerprints.likeness(one, two) < 1
+    # Texts of few symbols have no ordinary window.
+    runs = [fingerprints.digest(b"-" * n) for n in (100, 300)]
+    assert fingerprints.likeness(*runs) < 1
+
+
 @pytest.mark.parametrize(
     "apply",
     [

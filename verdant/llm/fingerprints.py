@@ -3,8 +3,10 @@
 Every window of 64 bytes gets a rank from the entropy of its bytes: ordinary
 text repeats its common letters, so the more even the bytes, the rarer the
 window. A window that stays the rarest while the view slides over it becomes a
-feature. Features are hashed into a chain of Bloom filters, 160 to a filter,
-and two documents are compared by the bits their filters share beyond chance.
+feature. Where fewer than two do, as in short texts, every window that is the
+rarest of some view is a feature, and so is the whole text. Features are hashed
+into a chain of Bloom filters, 160 to a filter, and two documents are compared
+by the bits their filters share beyond chance.
 """
 
 from __future__ import annotations
@@ -55,8 +57,11 @@ def window_entropy(data: np.ndarray) -> np.ndarray:
     return np.log2(WINDOW) - np.concatenate([[first], first + np.cumsum(changes)])
 
 
-def feature_positions(data: np.ndarray) -> np.ndarray:
-    """Starts of the windows that become features, in order."""
+def feature_positions(data: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Starts of the windows that become features, in order, and whether they
+    tell the text from others: one window alone says nothing about the rest."""
+    if len(data) < WINDOW:
+        return np.zeros(0, dtype=np.int64), False
     entropy = window_entropy(data)
     # Rounding keeps equal windows equal wherever they stand.
     rank = np.where(entropy < LEAST_ENTROPY, 1 << 20, np.rint((8 - entropy) * 4096)).astype(np.int64)
@@ -67,28 +72,31 @@ def feature_positions(data: np.ndarray) -> np.ndarray:
         width *= 2
     starts = np.flatnonzero(np.append(True, views[1:] != views[:-1]))
     wins = np.diff(np.append(starts, len(views)))
-    chosen = views[starts[wins >= min(LEAST_WINS, len(views))]]
-    return (chosen & ((1 << 40) - 1))[chosen >> 40 < 1 << 20]
+    winners = views[starts]
+    ordinary = winners >> 40 < 1 << 20
+    chosen = ordinary & (wins >= LEAST_WINS)
+    enough = bool(chosen.sum() > 1)
+    return winners[chosen if enough else ordinary] & ((1 << 40) - 1), enough
 
 
 def digest(data: bytes) -> np.ndarray:
     """Chained filters of a text, one row of bytes each; none for b""."""
     if not data:
         return np.zeros((0, FILTER_BITS // 8), dtype=np.uint8)
-    if len(data) < WINDOW:
-        # A short text is one feature of its own.
-        data = data.ljust(WINDOW, b"\0")
     codes = np.frombuffer(data, dtype=np.uint8)
-    at = feature_positions(codes)
-    if not len(at):
-        at = np.zeros(1, dtype=np.int64)
-    words = codes[at[:, None] + np.arange(WINDOW)].view(np.uint64)
+    at, enough = feature_positions(codes)
+    words = np.zeros((0, WINDOW // 8), dtype=np.uint64)
+    if len(at):
+        words = codes[at[:, None] + np.arange(WINDOW)].view(np.uint64)
     mixed = np.zeros(len(at), dtype=np.uint64)
     for word in words.T:
         mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    bits = np.zeros((-(-len(at) // FEATURES_PER_FILTER), FILTER_BITS), dtype=bool)
-    row = np.arange(len(at)) // FEATURES_PER_FILTER
+    if not enough:
+        whole = hashlib.blake2b(data, digest_size=8).digest()
+        mixed = np.append(mixed, np.frombuffer(whole, dtype=np.uint64))
+    bits = np.zeros((-(-len(mixed) // FEATURES_PER_FILTER), FILTER_BITS), dtype=bool)
+    row = np.arange(len(mixed)) // FEATURES_PER_FILTER
     for i in range(BITS_PER_FEATURE):
         bits[row, (mixed >> np.uint64(11 * i)).astype(np.int64) % FILTER_BITS] = True
     return np.packbits(bits, axis=1)
