@@ -235,6 +235,22 @@ def test_vector_links_against_brute_force(spark):
     assert (links.loc[[213, 900, 901, 902, 903]] == 0).all()
 
 
+@pytest.mark.parametrize("common", [0.9, 0.97])
+def test_vectors_with_a_common_direction_keep_their_links(spark, common):
+    rng = np.random.default_rng(6)
+    own = rng.normal(size=(600, 64))
+    # Near ones come in right above the threshold.
+    turn = 1 - 0.09 / (1 - common**2) if common < 0.95 else 0.5
+    own = np.concatenate([own, turn * own + (1 - turn**2) ** 0.5 * rng.normal(size=own.shape)])
+    own[:, 0] = 0
+    own *= (1 - common**2) ** 0.5 / np.linalg.norm(own, axis=1, keepdims=True)
+    own[:, 0] = common
+    df = spark.createDataFrame(list(enumerate(own.tolist())), "vec_id long, embedding array<double>")
+    want = (own @ own.T >= 0.9).sum() - len(own)
+    found = vectors.link_vectors(df).agg(F.sum("n_links")).first()[0]
+    assert 0.95 * want <= found <= want
+
+
 def test_fingerprints_of_edits(docs, rows):
     got = fingerprints.compare_with_edits(docs).toPandas()
     assert len(got) == len(rows)

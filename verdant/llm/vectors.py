@@ -69,6 +69,17 @@ def fit_codes(sample: np.ndarray, n_codes: int, seed: int = 7) -> BinaryCodes:
     return BinaryCodes(centre, np.concatenate(turned, axis=1))
 
 
+def flip_rate(sample: np.ndarray, threshold: float) -> float:
+    """Share of code bits that differ between vectors right at the threshold.
+
+    Bits are taken around the centre, where the angle between two vectors is
+    wider the more direction all vectors have in common.
+    """
+    common = float((unit(sample).mean(axis=0) ** 2).sum())
+    cosine = (threshold - common) / max(1e-9, 1 - common)
+    return math.acos(min(1.0, max(-1.0, cosine))) / math.pi
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1)
@@ -142,22 +153,27 @@ def link_vectors(
     )
 
 
-def _linked_pairs(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes whose vectors reach the threshold."""
+def _candidates(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes whose codes are close enough to compare them."""
     n = distinct.count()
+    share = min(1.0, FIT_SAMPLE / max(1, n))
+    drawn = F.pmod(F.xxhash64("vector"), F.lit(1_000_003)) / 1_000_003
+    sample = distinct.where(drawn <= share).select("vector").toPandas()["vector"]
+    sample = np.array(sample.tolist(), dtype=np.float64).reshape(-1, size)
     code_bits = min(size, 64)
     # Substrings about as long as the table is deep keep buckets short.
     width = min(code_bits, max(8, min(30, math.ceil(math.log2(n + 1)))))
-    flip = math.acos(threshold) / math.pi
+    flip = flip_rate(sample, threshold)
     meet = sum(math.comb(width, k) * flip**k * (1 - flip) ** (width - k) for k in range(3))
     n_tables = max(1, math.ceil(math.log(1 - TABLE_RECALL) / math.log(max(1e-9, 1 - meet))))
+    if n_tables * (width + 1) >= n:
+        # Few vectors, or all close together: tables would cost more than all pairs.
+        nodes = distinct.select("node")
+        return nodes.toDF("a").join(nodes.toDF("b"), F.col("a") < F.col("b"))
     per_code = code_bits // width
     most_apart = math.ceil(code_bits * flip + 3.5 * math.sqrt(code_bits * flip * (1 - flip)))
 
-    share = min(1.0, FIT_SAMPLE / n)
-    drawn = F.pmod(F.xxhash64("vector"), F.lit(1_000_003)) / 1_000_003
-    sample = distinct.where(drawn <= share).select("vector").toPandas()["vector"]
-    codes = fit_codes(np.array(sample.tolist(), dtype=np.float64), math.ceil(n_tables / per_code))
+    codes = fit_codes(sample, math.ceil(n_tables / per_code))
     places = [
         np.arange(width) + code_bits * (t // per_code) + width * (t % per_code)
         for t in range(n_tables)
@@ -198,7 +214,7 @@ def _linked_pairs(distinct: DataFrame, size: int, threshold: float) -> DataFrame
         .when(differ == low, F.least("x.part", "y.part"))
         .otherwise(F.least(F.col("x.part").bitwiseXOR(low), F.col("y.part").bitwiseXOR(low)))
     )
-    candidates = (
+    return (
         x.join(y, (F.col("x.table") == F.col("y.table")) & (F.col("x.key") == F.col("y.key")))
         .where(F.col("x.node") < F.col("y.node"))
         .where(F.bit_count(F.col("x.code").bitwiseXOR(F.col("y.code"))) <= most_apart)
@@ -207,6 +223,10 @@ def _linked_pairs(distinct: DataFrame, size: int, threshold: float) -> DataFrame
         .distinct()
     )
 
+
+def _linked_pairs(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes whose vectors reach the threshold."""
+
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = (unit(_matrix(batch.column(c))) for c in ("va", "vb"))
@@ -215,7 +235,8 @@ def _linked_pairs(distinct: DataFrame, size: int, threshold: float) -> DataFrame
 
     originals = distinct.select("node", "vector")
     return stored(
-        candidates.join(originals.toDF("a", "va"), "a")
+        _candidates(distinct, size, threshold)
+        .join(originals.toDF("a", "va"), "a")
         .join(originals.toDF("b", "vb"), "b")
         .mapInArrow(rerank, "a long, b long"),
         "vector-links",
