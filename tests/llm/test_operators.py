@@ -85,6 +85,14 @@ def test_repeated_passages_equal_a_direct_search(docs, rows):
     assert Counter((*r[:4], bytes(r[4])) for r in got) == want
 
 
+def test_repeated_passages_do_not_depend_on_shard_sizes(docs, monkeypatch):
+    want = Counter((*r[:4], bytes(r[4])) for r in passages.remove_repeated_passages(docs).collect())
+    for name, size in [("PORTION", 16), ("SHARD", 20_000)]:
+        monkeypatch.setattr(passages, name, size)
+        got = passages.remove_repeated_passages(docs).collect()
+        assert Counter((*r[:4], bytes(r[4])) for r in got) == want
+
+
 def test_similar_texts_equal_all_pairs(docs, rows):
     sets = []
     for _, text in rows:

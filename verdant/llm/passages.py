@@ -29,9 +29,10 @@ from verdant.llm.suffixes import same_bytes, suffix_array
 GRAM = 16
 # Never part of UTF-8; keeps stretches apart in a shard.
 _BETWEEN = b"\xff"
-# Bytes of stretches sorted at a time, and the slots they are divided by.
+# Bytes of stretches sorted at a time.
 PORTION = 2 << 20
-SLOTS = 256
+# Bytes of stretches, about, that make up a shard; more of them make more shards.
+SHARD = 128 << 20
 # Stretches, or anchors, that a task gathers before it hands them on.
 FLUSH = 1_000_000
 
@@ -159,18 +160,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         count = np.diff(np.append(starts, len(anchor)))
         several = np.repeat(node[starts] != node[starts + count - 1], count)
         new = np.append(True, (anchor[1:] != anchor[:-1]) | (node[1:] != node[:-1]))[: len(anchor)]
-        keep = several & new
-        yield deal(n, node[keep].view(np.uint64), anchor=anchor[keep], node=node[keep])
+        new = np.flatnonzero(new)
+        times = np.diff(np.append(new, len(anchor))).astype(np.uint32)[several[new]]
+        keep = new[several[new]]
+        yield deal(n, node[keep].view(np.uint64), anchor=anchor[keep], node=node[keep], times=times)
 
     def by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, node = gather(batches, anchor=np.uint64, node=np.int64)
+        anchor, node, times = gather(batches, anchor=np.uint64, node=np.int64, times=np.uint32)
         order = np.argsort(node, kind="stable")
         anchor, node = anchor[order], node[order]
+        before = np.append(0, np.cumsum(times[order], dtype=np.int64))
         starts = np.flatnonzero(np.append(True, node[1:] != node[:-1])[: len(node)])
         parts = np.split(anchor, starts[1:]) if len(starts) else []
         yield pa.RecordBatch.from_arrays(
-            [pa.array(node[starts]), pa.array([p.tobytes() for p in parts], pa.binary())],
-            names=["node", "anchors"],
+            [
+                pa.array(node[starts]),
+                pa.array([p.tobytes() for p in parts], pa.binary()),
+                pa.array(np.diff(before[np.append(starts, len(node))])),
+            ],
+            names=["node", "anchors", "n_stretches"],
         )
 
     packed = "part long, anchor binary, node binary"
@@ -178,11 +186,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         texts.select("node", "text")
         .mapInArrow(anchors, packed)
         .repartition(n, "part")
-        .mapInArrow(in_several, packed)
+        .mapInArrow(in_several, f"{packed}, times binary")
         .repartition(n, "part")
-        .mapInArrow(by_text, "node long, anchors binary")
+        .mapInArrow(by_text, "node long, anchors binary, n_stretches long")
     )
     shared = stored(shared.join(firsts, "node"), "shared-anchors")
+    # A stretch has some 20 windows, and 28 bytes say where it comes from.
+    volume = (shared.agg(F.sum("n_stretches")).first()[0] or 0) * (window + 50)
+    shards = max(n, -(-volume // SHARD))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -191,14 +202,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         def dealt() -> pa.RecordBatch:
             anchor, node, first, start, size, body = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            part = (anchor >> np.uint64(32)) % np.uint64(n)
+            part = (anchor >> np.uint64(32)) % np.uint64(shards)
             order = np.argsort(part, kind="stable")
             begins = np.cumsum(size) - size
             body = body[_ranges(begins[order], size[order].astype(np.int64))]
-            ends = np.searchsorted(part[order], np.arange(n + 1))
+            ends = np.searchsorted(part[order], np.arange(shards + 1))
             bytes_at = np.append(0, np.cumsum(size[order], dtype=np.int64))[ends]
             used = np.flatnonzero(np.diff(ends)).tolist()
-            slot = (anchor & np.uint64(SLOTS - 1)).astype(np.uint8)
+            slot = anchor.astype(np.uint32)
             columns = [c[order] for c in (slot, node, first, start, size)]
             return pa.RecordBatch.from_arrays(
                 [
@@ -236,7 +247,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, nodes, firsts, begins, size, body = gather(
-            batches, slot=np.uint8, node=np.int64, first=np.int64, start=np.int64, size=np.int32, body=np.uint8
+            batches, slot=np.uint32, node=np.int64, first=np.int64, start=np.int64, size=np.int32, body=np.uint8
         )
         ends = np.cumsum(size, dtype=np.int64)
         # Equal windows share a slot, so a task can sort its shard in portions.
@@ -276,7 +287,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         texts.join(shared, "node")
         .select("doc_id", "text", "node", "first", "anchors")
         .mapInArrow(cut, "part long, slot binary, node binary, first binary, start binary, size binary, body binary")
-        .repartition(n, "part")
+        .repartition(shards, "part")
         .mapInArrow(compare, "part long, node binary, begin binary, end binary")
         .repartition(n, "part")
         .mapInArrow(join_spans, "node long, begin binary, end binary")
