@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm import (
+    collocations,
+    contamination,
     fingerprints,
+    hard_negatives,
     language,
     lines,
     mixing,
@@ -23,7 +26,7 @@ from verdant.llm import (
     url_rules,
     vectors,
 )
-from verdant.llm.storage import word_count
+from verdant.llm.storage import stored, word_count
 from verdant.tables import read_table
 
 
@@ -121,3 +124,40 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(docs, window=50).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the words it shares with benchmark items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = contamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"), window=10)
+    items = F.col("leaks.items")
+    return stored(
+        found.select(
+            "doc_id",
+            "leaks.n_words",
+            "leaks.n_hit",
+            F.size(items).cast("bigint").alias("n_items"),
+            F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+            (F.col("leaks.n_hit") > 0).alias("contaminated"),
+            "leaks.matches",
+        ),
+        "leaks",
+    )
+
+
+def mine_vector_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, by id.
+
+    Every seventh embedding gets the next label first, so that labels disagree
+    with what vectors are near.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(
+        vectors.withColumn("label", label), is_anchor=F.col("vec_id") % 50 == 0
+    )
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
