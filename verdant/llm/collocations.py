@@ -15,6 +15,7 @@ never too little, and what it lets through is counted in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -182,6 +183,11 @@ def _score_at(scored: DataFrame, rank: int) -> DataFrame:
     )
 
 
+def reference_sql() -> str:
+    """DuckDB SQL with the result of ``mine_collocations`` by its defaults."""
+    return Path(__file__).with_suffix(".sql").read_text()
+
+
 def mine_collocations(
     docs: DataFrame, top: int = 2_000, min_count: int = 10, share: int = 50
 ) -> DataFrame:

@@ -125,6 +125,8 @@ class _Items:
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """Vocabulary numbers of hashed words, 0 for all others."""
+        if not len(self.vocabulary):
+            return np.zeros(len(words), dtype=np.int64)
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == words, at + 1, 0)
 

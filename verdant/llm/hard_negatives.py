@@ -64,7 +64,8 @@ def _prepared(vectors: DataFrame) -> DataFrame:
     """Scaled vectors with norm and angles, near ones together."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (
-        vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable)
+        vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull())
+        .where((F.size("embedding") > 0) & usable)
         .groupBy("vec_id")
         .agg(F.min(F.struct("label", "embedding")).alias("row"))
         .select("vec_id", F.col("row.label").cast("long").alias("label"), "row.embedding")
@@ -258,8 +259,8 @@ def mine_hard_negatives(
     ``positive_score``, ``negative_score``. An anchor without a positive, or a
     positive without a negative, has no rows.
 
-    Rows take no part if id, label or vector is null, a component is null or
-    not finite, or the scaled vector is ``LONGEST`` or longer. Of rows that
+    Rows take no part if id, label or vector is null, the vector is empty, a
+    component is null or not finite, or the scaled vector is ``LONGEST`` or longer. Of rows that
     share an id the one of least label and vector counts. Vectors of different
     lengths are not compared. Other columns are not read.
     """
