@@ -82,15 +82,27 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    return a == b
+
+
 def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Same multiset of rows, doubles compared to 9 significant digits."""
+    """Same multiset of rows, doubles compared to about 8 significant digits.
+
+    Rows are matched by rounded values. What is left over, because a value lies
+    where rounding turns, is compared pair by pair.
+    """
     got = Counter(spark_rows(df))
     want = Counter(duck_rows(con, sql))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"rows differ: {sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
+    missing = sorted((want - got).elements(), key=repr)
+    extra = sorted((got - want).elements(), key=repr)
+    assert len(missing) == len(extra) and all(map(_close, missing, extra)), (
+        f"rows differ: {len(missing)} missing, {len(extra)} extra; "
+        f"e.g. missing {missing[:3]} extra {extra[:3]}"
     )
 
 

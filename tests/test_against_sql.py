@@ -15,9 +15,11 @@ from verdant.plans import (
     classify,
     columns,
     filters,
+    history,
     io,
     joins,
     layout,
+    monitoring,
     ordering,
     quality,
     reports,
@@ -94,6 +96,9 @@ CASES = [
     (classify.eval_log_loss, classify.FIXED_SCORER_LOG_LOSS_SQL),
     (aggregates.site_species_table, aggregates.SITE_SPECIES_SQL),
     (ordering.top_earners_per_department, ordering.TOP_EARNERS_SQL),
+    (history.specimen_history_job, history.SPECIMEN_VERSIONS_SQL),
+    (monitoring.unit_error_repair_job, monitoring.UNIT_ERRORS_SQL),
+    (monitoring.table_profile_job, monitoring.COLUMN_PROFILES_SQL),
 ]
 
 
@@ -110,6 +115,13 @@ def test_odd_rows_match_sql(spark, odd, duck_odd, job, reference):
     support.assert_same_rows(out, duck_odd, reference)
 
 
+def test_monthly_drift_matches_sql(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        support.assert_same_rows(
+            monitoring.measure_drift_job(spark, folder), support.duck(folder), monitoring.MEASURE_DRIFT_SQL
+        )
+
+
 def test_layout_job_matches_sql(spark, sf0001):
     con = support.duck(sf0001)
     run = layout.run_layout_tuning(spark, sf0001)

@@ -78,7 +78,7 @@ def family_estimator(
     )
 
 
-def _label_names(model: PipelineModel) -> list[str]:
+def label_names(model: PipelineModel) -> list[str]:
     for stage in model.stages:
         if isinstance(stage, StringIndexerModel) and stage.getOutputCol() == LABEL:
             return list(stage.labels)
@@ -88,7 +88,7 @@ def _label_names(model: PipelineModel) -> list[str]:
 def with_class_names(model: PipelineModel) -> PipelineModel:
     """Append the stage that names each predicted class."""
     namer = IndexToString(
-        inputCol="prediction", outputCol=PREDICTED, labels=_label_names(model)
+        inputCol="prediction", outputCol=PREDICTED, labels=label_names(model)
     )
     return PipelineModel(stages=[*model.stages, namer])
 
@@ -135,7 +135,7 @@ def fit_classifier(
     cached = spread.persist()
     try:
         features = Pipeline(stages=feature_stages(label_col, feature_cols)).fit(cached)
-        n_classes = len(_label_names(features))
+        n_classes = len(label_names(features))
         estimator = family_estimator(family, n_classes, len(feature_cols), params, seed)
         prepared = features.transform(cached)
         model = estimator.fit(prepared)
@@ -154,7 +154,7 @@ def fit_on_prepared(
 ) -> PipelineModel:
     """Fit a ``family`` classifier on rows already prepared by ``features``."""
     prepare_iterative_fit(prepared.sparkSession, family)
-    n_classes = len(_label_names(features))
+    n_classes = len(label_names(features))
     estimator = family_estimator(family, n_classes, n_features, params, seed)
     model = estimator.fit(prepared)
     return with_class_names(PipelineModel(stages=[*features.stages, model]))
