@@ -36,6 +36,7 @@ _LOWER[65:91] += 32
 
 # Bits of the table that says which words or pairs to go on with (8 MiB).
 BITS = 1 << 26
+PARTS = 64
 # Phrases that a task gathers before it adds up equal ones.
 GATHERED = 2_000_000
 # Phrases extended in the first wave, for each one asked for, and how much
@@ -45,23 +46,33 @@ FURTHER = 8
 
 
 class _Table:
-    """Bit table of 64-bit keys; finds every key in it, and few others."""
+    """Bit table of 64-bit keys; finds every key in it, and few others.
+
+    Tasks make the table in parts, so the driver gets its bits, not the keys.
+    """
 
     def __init__(self, keys: DataFrame):
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts: dict[int, np.ndarray] = {}
+            for batch in batches:
+                part, place = (batch.column(c).to_numpy() for c in ("part", "place"))
+                for i in np.unique(part).tolist():
+                    parts.setdefault(i, np.zeros(BITS // PARTS, dtype=bool))[place[part == i]] = True
+            bits = [np.packbits(x, bitorder="little").tobytes() for x in parts.values()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(parts), pa.int64()), pa.array(bits, pa.binary())], names=["part", "bits"]
+            )
+
         place = F.col("key").bitwiseAND(F.lit(BITS - 1))
-        words = (
-            keys.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-            .groupBy("word")
-            .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-            .toPandas()
-        )
-        self.bits = np.zeros(BITS // 64, dtype=np.int64)
-        self.bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+        rows = keys.select((place % PARTS).alias("part"), F.expr(f"(key & {BITS - 1}) div {PARTS}").alias("place"))
+        self.bits = np.zeros((PARTS, BITS // PARTS // 8), dtype=np.uint8)
+        for part, bits in rows.repartition("part").mapInArrow(mark, "part long, bits binary").collect():
+            self.bits[part] = np.frombuffer(bits, dtype=np.uint8)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         place = keys & np.uint64(BITS - 1)
-        bits = self.bits[place >> np.uint64(6)].view(np.uint64)
-        return (bits >> (place & np.uint64(63))) & np.uint64(1) != 0
+        part, place = place % np.uint64(PARTS), place // np.uint64(PARTS)
+        return (self.bits[part, place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 != 0
 
 
 def pair_keys(one: np.ndarray, two: np.ndarray) -> np.ndarray:
