@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +174,28 @@ def test_page_text_keeps_all_lines_between_surge_and_dive():
     assert page_text.main_text(f"<ul>{menu}</ul>") == ""
 
 
+def test_page_text_goes_by_what_markup_means():
+    long = "A sentence that is long enough to count as the text of an article. " * 2
+    text = long.strip()
+
+    def around(inner: str) -> str:
+        return f"<body><nav>Menu</nav><div><p>{long}</p>{inner}<p>{long}</p></div><footer>Imprint</footer>"
+
+    for kept in ("<p class='share-price'>12 Euro</p>", "<h2 id=related-work>12 Euro</h2>", "<p>12 <a>Euro</a>"):
+        assert page_text.main_text(around(kept)) == f"{text} 12 Euro {text}"
+    for dropped in ("<div class='share-buttons'>Mail</div>", "<p class=ad>Buy", "<ul id='related-posts'><li>x<li>y</ul>"):
+        assert page_text.main_text(around(dropped)) == f"{text} {text}"
+    # An element left open ends with the one around it.
+    assert page_text.main_text(around("<section><aside><p>Buy</section>")) == f"{text} {text}"
+    assert page_text.main_text(around("12 <span class=ad>Buy <span>it</span></span>Euro")) == f"{text} 12 Euro {text}"
+
+
+def test_page_text_does_not_need_an_article_tag(sf001):
+    pages = pd.read_parquet(f"{sf001}/pages.parquet")["html"]
+    bare = pages.str.replace(r"</?article[^>]*>", "", regex=True)
+    assert (pages.map(page_text.main_text) == bare.map(page_text.main_text)).all()
+
+
 def test_language_of_mixed_and_empty_texts(spark):
     two = {"aa": "lopo mopo topo lomo", "bb": "krix wrix zrik xirk"}
     rows = [(f"{text} {i}", lang) for lang, text in two.items() for i in range(30)]
@@ -259,6 +283,28 @@ def test_vectors_with_a_common_direction_keep_their_links(spark, common):
     assert 0.95 * want <= found <= want
 
 
+def test_vectors_of_every_length_link(spark):
+    rng = np.random.default_rng(8)
+    long, short = rng.normal(size=(700, 48)).tolist(), rng.normal(size=(40, 24)).tolist()
+    rows = list(enumerate(long + long[:5] + short + short[:9] + [[1.0], [2.0], [-1.0], [3.0, 1.0]]))
+    got = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas()
+    got = got.set_index("vec_id").sort_index()
+    assert got["n_links"].tolist() == [
+        *[1] * 5, *[0] * 695, *[1] * 5, *[1] * 9, *[0] * 31, *[1] * 9, 1, 1, 0, 0
+    ]
+    assert got.loc[[700, 745, 754, 755], "component_id"].tolist() == [0, 705, 754, 754]
+
+
+def test_tables_stay_few_where_vectors_are_close():
+    # Embeddings with a mean of length 0.9: the threshold lies at a wide angle.
+    flip = np.arccos((0.9 - 0.81) / 0.19) / np.pi
+    for n in (1_000, 1_000_000):
+        width, tables = vectors.table_layout(n, 64, flip)
+        assert (width + 1) * tables <= 1_500
+        met = sum(math.comb(width, k) * flip**k * (1 - flip) ** (width - k) for k in range(min(width, 2) + 1))
+        assert 1 - (1 - met) ** tables >= 0.97
+
+
 def test_fingerprints_of_edits(docs, rows):
     got = fingerprints.compare_with_edits(docs).toPandas()
     assert len(got) == len(rows)

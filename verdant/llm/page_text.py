@@ -5,14 +5,15 @@ lengths are summed over a window of lines sliding down the page. The article
 begins where the sum first surges and ends where it last dives, and all lines
 between stay, short and linked ones too. Boilerplate that the markup names
 (menus, footers, forms, adverts, comments and so on) never becomes a line.
-Where the page marks its article and most text is inside, those lines weigh
-more and the others nothing.
+Where the page marks its article and most text is inside, only those lines
+weigh anything, their links included.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -38,6 +39,25 @@ BOILERPLATE_WORDS = frozenset(
     " related replies reply respond search share sharing sidebar signup skip social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+# Words that stand beside those without giving them another meaning: a
+# "share-buttons" element holds buttons, a "share-price" element a price.
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons center column container content"
+    " footer form global group header holder icons inner item items left link links list main"
+    " media module outer page panel post posts primary right row secondary section site slot"
+    " stories thread top unit wrap wrapper".split()
+)
+# Elements that end where an element of one of these names begins beside them.
+# A paragraph ends where any block begins.
+ENDED_BY = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "option": {"option"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 # Elements that run on within a line.
 INLINE_ELEMENTS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp"
@@ -64,27 +84,38 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
     if not attributes or name in ("html", "body", "article", "main") and "comment" not in attributes:
         return False
     marks = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower().split()
-    # "has-sidebar" and the like describe what stands beside the element.
-    own = " ".join(m for m in marks if not m.startswith(("has-", "no-", "with-", "without-")))
-    return not BOILERPLATE_WORDS.isdisjoint(_WORD.findall(own))
+    for mark in marks:
+        words = set(_WORD.findall(mark))
+        # "has-sidebar" and the like describe what stands beside the element:
+        # they hold a word that is neither boilerplate nor neutral.
+        if words & BOILERPLATE_WORDS and words <= BOILERPLATE_WORDS | NEUTRAL_WORDS:
+            return True
+    return False
 
 
 def page_lines(page: str) -> Iterator[tuple[str, int, bool]]:
     """Lines of a page: text, characters of it in links, inside an article?
 
-    Skipped elements end at their own end tag, or with the page; a skipped
-    paragraph or list item also ends where the next block begins.
+    An element without an end tag ends with the element around it.
     """
     parts: list[str] = []
-    linked = articles = links = 0
-    skipped, depth = "", 0
+    linked = links = 0
+    blocks: list[str] = []
+    is_open: Counter[str] = Counter()
+    # Number of open blocks with the skipped one, and a skipped inline element.
+    skipped = 0
+    hidden, depth = "", 0
     at = 0
 
+    def close() -> None:
+        is_open[blocks.pop()] -= 1
+
     def line() -> tuple[str, int, bool]:
-        return " ".join(html.unescape("".join(parts)).split()), linked, articles > 0
+        inside = is_open["article"] + is_open["main"] > 0
+        return " ".join(html.unescape("".join(parts)).split()), linked, inside
 
     for tag in _MARKUP.finditer(page):
-        if not skipped and tag.start() > at:
+        if not skipped and not hidden and tag.start() > at:
             parts.append(page[at : tag.start()])
             linked += (tag.start() - at) * (links > 0)
         at = tag.end()
@@ -92,47 +123,52 @@ def page_lines(page: str) -> Iterator[tuple[str, int, bool]]:
         if not name:
             continue
         opens = not tag["end"]
-        if skipped in ("p", "li") and name != skipped and name not in INLINE_ELEMENTS:
-            skipped = ""
-        elif skipped in ("p", "li") and name == skipped:
-            skipped = ""
-            if not opens:
-                continue
-        if skipped:
-            if name == skipped:
+        if name in INLINE_ELEMENTS:
+            if hidden == name:
                 depth += 1 if opens else -1
-                skipped = skipped if depth else ""
+                hidden = hidden if depth else ""
+            elif name == "a":
+                links = int(opens)
+            if opens and not hidden and tag["attributes"] and name not in EMPTY_ELEMENTS:
+                if _is_boilerplate(name, tag["attributes"], True):
+                    hidden, depth = name, 1
             continue
-        if name == "a":
-            links = int(opens)
-        if name in INLINE_ELEMENTS and not (opens and tag["attributes"]):
+        hidden = ""
+        if parts:
+            yield line()
+            parts, linked = [], 0
+        if name in EMPTY_ELEMENTS:
             continue
-        skip = opens and name not in EMPTY_ELEMENTS and _is_boilerplate(
-            name, tag["attributes"], articles > 0
-        )
-        if name not in INLINE_ELEMENTS or skip:
-            if parts:
-                yield line()
-                parts, linked = [], 0
-        if skip:
-            skipped, depth = name, 1
-        elif name in ("article", "main"):
-            articles = max(0, articles + (1 if opens else -1))
-    if not skipped:
+        if opens:
+            while blocks and (blocks[-1] == "p" or name in ENDED_BY.get(blocks[-1], ())):
+                close()
+        elif is_open[name]:
+            while blocks[-1] != name:
+                close()
+            close()
+        if len(blocks) < skipped:
+            skipped = 0
+        if opens:
+            in_article = is_open["article"] + is_open["main"] > 0
+            blocks.append(name)
+            is_open[name] += 1
+            if not skipped and _is_boilerplate(name, tag["attributes"], in_article):
+                skipped = len(blocks)
+    if not skipped and not hidden:
         parts.append(page[at:])
-        yield line()
+    yield line()
 
 
 def _weights(lines: list[tuple[str, int, bool]]) -> list[int]:
     """What each line adds to its windows: its characters outside links.
 
     Teasers are marked as articles too, so the mark counts only where it holds
-    at least half of the text. Then each line inside surges by itself.
+    at least half of the text. Then lines outside weigh nothing.
     """
     own = [max(0, len(text) - linked) for text, linked, _ in lines]
     marked = sum(len(text) for text, _, inside in lines if inside)
     if marked and marked >= sum(n for n, (_, _, inside) in zip(own, lines) if not inside):
-        return [(SURGE + len(text)) * inside for text, _, inside in lines]
+        return [len(text) * inside for text, _, inside in lines]
     return own
 
 

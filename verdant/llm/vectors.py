@@ -27,6 +27,11 @@ FIT_SAMPLE = 20_000
 FIT_ROUNDS = 50
 # Share of pairs exactly at the threshold that the tables are to bring together.
 TABLE_RECALL = 0.98
+# Pairs of codes that can be compared at the cost of storing one table entry.
+PAIRS_PER_ENTRY = 200
+# Shortest substring for more than FEW vectors: its values spread the work.
+FEW = 1_000
+MIN_WIDTH = 8
 
 
 @dataclass
@@ -80,6 +85,30 @@ def flip_rate(sample: np.ndarray, threshold: float) -> float:
     return math.acos(min(1.0, max(-1.0, cosine))) / math.pi
 
 
+def table_layout(n: int, code_bits: int, flip: float) -> tuple[int, int]:
+    """Bits of a substring and number of tables, at the least expected work.
+
+    Long substrings need more tables to bring a pair together, short ones put
+    more strangers into a bucket. Few vectors get very short ones: substrings of
+    two bits or less bring every pair together in a single table.
+    """
+
+    def tables(width: int) -> int:
+        meet = sum(math.comb(width, k) * flip**k * (1 - flip) ** (width - k) for k in range(3))
+        if meet >= TABLE_RECALL:
+            return 1
+        return math.ceil(math.log(1 - TABLE_RECALL) / math.log1p(-max(1e-9, meet)))
+
+    def work(width: int) -> float:
+        in_bucket = n * (width + 1) / 2**width
+        return tables(width) * (width + 1) * (1 + in_bucket / PAIRS_PER_ENTRY)
+
+    # From a right angle on, about half of all pairs are links anyway.
+    shortest = 1 if n <= FEW or flip >= 0.5 else min(code_bits, MIN_WIDTH)
+    width = min(range(shortest, min(code_bits, 30) + 1), key=work)
+    return width, tables(width)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1)
@@ -102,27 +131,27 @@ def link_vectors(
     the threshold is ever made; about two in a hundred of those right at it
     may be missed, fewer above it.
 
-    Vectors that are null, empty or zero, hold null or non-finite components,
-    or differ from most others in length link with nothing, not even with equal
-    ones. Equal vectors are compared once and link with each other.
+    Vectors that are null, empty or zero, or hold null or non-finite components
+    link with nothing, not even with equal ones. Vectors of different lengths,
+    as two models give them, never link; each length has codes of its own.
+    Equal vectors are compared once and link with each other.
     """
+    spark = vectors.sparkSession
     rows = vectors.select("vec_id", F.col(column).cast("array<double>").alias("vector"))
     rows = rows.withColumn("usable", _usable(F.col("vector")))
     usable = rows.where("usable")
-    size = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select(
-        "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")
-    )
-    if size is None:
-        return alone
-    usable = usable.where(F.size("vector") == size["size"])
     distinct = stored(
         usable.groupBy("vector")
         .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    pairs = _linked_pairs(distinct, size["size"], threshold)
+    # One row per vector length.
+    sizes = distinct.groupBy(F.size("vector").alias("size")).count().where("count > 1").collect()
+    pairs = spark.createDataFrame([], "a long, b long")
+    for size, n in sorted(sizes):
+        alike = distinct.where(F.size("vector") == size)
+        pairs = pairs.union(_linked_pairs(alike, size, n, threshold))
     weight = distinct.select(F.col("node").alias("b"), "copies")
     both_ways = pairs.union(pairs.select("b", "a"))
     links = both_ways.join(weight, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("n"))
@@ -153,23 +182,16 @@ def link_vectors(
     )
 
 
-def _candidates(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes whose codes are close enough to compare them."""
-    n = distinct.count()
-    share = min(1.0, FIT_SAMPLE / max(1, n))
+def _candidates(distinct: DataFrame, size: int, n: int, threshold: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of the ``n`` nodes whose codes are close enough to
+    compare them."""
+    share = max(FIT_SAMPLE, 2) / n
     drawn = F.pmod(F.xxhash64("vector"), F.lit(1_000_003)) / 1_000_003
     sample = distinct.where(drawn <= share).select("vector").toPandas()["vector"]
     sample = np.array(sample.tolist(), dtype=np.float64).reshape(-1, size)
     code_bits = min(size, 64)
-    # Substrings about as long as the table is deep keep buckets short.
-    width = min(code_bits, max(8, min(30, math.ceil(math.log2(n + 1)))))
     flip = flip_rate(sample, threshold)
-    meet = sum(math.comb(width, k) * flip**k * (1 - flip) ** (width - k) for k in range(3))
-    n_tables = max(1, math.ceil(math.log(1 - TABLE_RECALL) / math.log(max(1e-9, 1 - meet))))
-    if n_tables * (width + 1) >= n:
-        # Few vectors, or all close together: tables would cost more than all pairs.
-        nodes = distinct.select("node")
-        return nodes.toDF("a").join(nodes.toDF("b"), F.col("a") < F.col("b"))
+    width, n_tables = table_layout(n, code_bits, flip)
     per_code = code_bits // width
     most_apart = math.ceil(code_bits * flip + 3.5 * math.sqrt(code_bits * flip * (1 - flip)))
 
@@ -224,7 +246,7 @@ def _candidates(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
     )
 
 
-def _linked_pairs(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
+def _linked_pairs(distinct: DataFrame, size: int, n: int, threshold: float) -> DataFrame:
     """Pairs ``a`` < ``b`` of nodes whose vectors reach the threshold."""
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +257,7 @@ def _linked_pairs(distinct: DataFrame, size: int, threshold: float) -> DataFrame
 
     originals = distinct.select("node", "vector")
     return stored(
-        _candidates(distinct, size, threshold)
+        _candidates(distinct, size, n, threshold)
         .join(originals.toDF("a", "va"), "a")
         .join(originals.toDF("b", "vb"), "b")
         .mapInArrow(rerank, "a long, b long"),
