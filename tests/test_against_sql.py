@@ -22,6 +22,7 @@ from verdant.plans import (
     monitoring,
     ordering,
     quality,
+    relations,
     reports,
     sql,
 )
@@ -97,6 +98,8 @@ CASES = [
     (aggregates.site_species_table, aggregates.SITE_SPECIES_SQL),
     (ordering.top_earners_per_department, ordering.TOP_EARNERS_SQL),
     (history.specimen_history_job, history.SPECIMEN_VERSIONS_SQL),
+    (history.monthly_restatement_job, history.MONTHLY_RESTATEMENT_SQL),
+    (relations.housing_correlations_job, relations.HOUSING_CORRELATIONS_SQL),
     (monitoring.unit_error_repair_job, monitoring.UNIT_ERRORS_SQL),
     (monitoring.table_profile_job, monitoring.COLUMN_PROFILES_SQL),
 ]

@@ -1,6 +1,7 @@
 """DataFrame operators for joins, skewed aggregation, rows, layout and upkeep."""
 
 from verdant.operators.aggregates import salted_group_stats
+from verdant.operators.groups import shared_key_groups
 from verdant.operators.joins import (
     broadcast_join,
     bucketed_join,
@@ -36,6 +37,7 @@ __all__ = [
     "replicate_rows",
     "salted_group_stats",
     "salted_join",
+    "shared_key_groups",
     "split_heavy_join",
     "with_positions",
     "write_bucketed",

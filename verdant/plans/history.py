@@ -91,3 +91,62 @@ SELECT sample_id, CAST(version AS INT) AS version, received_at AS valid_from, va
          lambda c: c IS NOT NULL) END AS changed
 FROM versions
 """
+
+
+def monthly_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species figures of each month as first reported and as known today.
+
+    A month is first reported when it ends. A version of a specimen counts in
+    the month and species it states itself: in the first report if it was valid
+    at that moment, in the latest figures if nothing replaced it since.
+    """
+    samples = read_table(spark, data_dir, "flower_samples").select(
+        "sample_id", "received_at", "collected_at", "species", "sepal_length", "petal_length"
+    )
+    order = Window.partitionBy("sample_id").orderBy("received_at")
+    month = F.trunc("collected_at", "month")
+    versions = (
+        samples.repartition("sample_id")
+        .dropDuplicates(["sample_id", "received_at"])
+        .withColumns({"replaced_at": F.lead("received_at").over(order), "month_start": month})
+    )
+    reported = F.add_months("month_start", 1).cast("timestamp_ntz")
+    latest = F.col("replaced_at").isNull()
+    first = (F.col("received_at") < reported) & (latest | (F.col("replaced_at") >= reported))
+    at = {"first": first, "latest": latest}
+    return (
+        versions.where(first | latest)
+        .groupBy("month_start", "species")
+        .agg(
+            *[F.count_if(when).alias(f"n_{name}") for name, when in at.items()],
+            *[
+                F.avg(F.when(when, F.col(c))).alias(f"avg_{c}_{name}")
+                for c in ("sepal_length", "petal_length")
+                for name, when in at.items()
+            ],
+        )
+    )
+
+
+MONTHLY_RESTATEMENT_SQL = """
+WITH samples AS (SELECT DISTINCT * FROM flower_samples),
+months AS (SELECT DISTINCT date_trunc('month', collected_at) AS m FROM samples),
+at_report AS (
+  SELECT m, s.* FROM months JOIN samples s ON s.received_at < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, sample_id ORDER BY received_at DESC) = 1
+),
+today AS (SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY received_at DESC) = 1),
+counted AS (
+  SELECT m, species, sepal_length, petal_length, TRUE AS is_first
+  FROM at_report WHERE date_trunc('month', collected_at) = m
+  UNION ALL
+  SELECT date_trunc('month', collected_at), species, sepal_length, petal_length, FALSE FROM today
+)
+SELECT CAST(m AS DATE) AS month_start, species,
+       count(*) FILTER (is_first) AS n_first, count(*) FILTER (NOT is_first) AS n_latest,
+       avg(sepal_length) FILTER (is_first) AS avg_sepal_length_first,
+       avg(sepal_length) FILTER (NOT is_first) AS avg_sepal_length_latest,
+       avg(petal_length) FILTER (is_first) AS avg_petal_length_first,
+       avg(petal_length) FILTER (NOT is_first) AS avg_petal_length_latest
+FROM counted GROUP BY m, species
+"""
