@@ -46,6 +46,15 @@ def test_ingest_drops_redeliveries_across_restarts(spark, scratch_dir):
     assert again.count() == 4
 
 
+def test_a_batch_leaves_one_file_per_month(spark, scratch_dir):
+    uploads, table = f"{scratch_dir}/up", f"{scratch_dir}/t"
+    days = [T0 + dt.timedelta(days=d) for d in range(90)]
+    _upload(spark, [_row(i, "ST-0001", t, t) for i, t in enumerate(days * 3)], uploads)
+    out = ingest_uploads(spark, uploads, table, f"{scratch_dir}/c", FLOWER_SAMPLES)
+    assert out.count() == 270
+    assert len(out.inputFiles()) == len({(t.year, t.month) for t in days})
+
+
 def test_site_counts_include_late_rows_and_survive_restart(spark, scratch_dir):
     uploads, table, ckpt = f"{scratch_dir}/up", f"{scratch_dir}/t", f"{scratch_dir}/c"
     day = T0.date()

@@ -51,22 +51,23 @@ def _store_new_rows(
 ) -> None:
     """Append the rows of a stream whose ``keys`` are not stored yet.
 
-    The table is partitioned by the day of ``time_col`` and by micro-batch.
+    The table is partitioned by the month of ``time_col`` and by micro-batch.
     Equal deliveries have equal times, so a batch is compared only with the
-    stored rows of its own days, however old they are. A replayed batch
-    replaces its own partitions.
+    stored rows of its own months, however old they are. A replayed batch
+    replaces its own partitions. Rows are gathered by month before writing, a
+    large month in several tasks, so that a batch leaves few files.
     """
     columns = rows.columns
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.dropDuplicates(list(keys)).withColumn("_day", F.to_date(time_col).cast("string"))
-        # One value per calendar day in the batch.
-        days = [r[0] for r in new.select("_day").distinct().collect()]
+        new = batch.dropDuplicates(list(keys)).withColumn("_month", F.date_format(time_col, "yyyy-MM"))
+        # One value per calendar month in the batch.
+        months = [r[0] for r in batch.select(F.date_format(time_col, "yyyy-MM")).distinct().collect()]
         try:
             stored = spark.read.parquet(table_path)
             earlier = stored.where(
-                F.col("_day").cast("string").isin(days) & (F.col("_batch") != batch_id)
+                F.col("_month").cast("string").isin(months) & (F.col("_batch") != batch_id)
             )
             new = new.join(earlier.select(*keys), list(keys), "left_anti")
         except AnalysisException as err:
@@ -74,10 +75,11 @@ def _store_new_rows(
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
         (
-            new.select(*columns, "_day", F.lit(batch_id).alias("_batch"))
+            new.select(*columns, "_month", F.lit(batch_id).alias("_batch"))
+            .hint("rebalance", "_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_day", "_batch")
+            .partitionBy("_month", "_batch")
             .parquet(table_path)
         )
 
