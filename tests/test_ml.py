@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +23,8 @@ from verdant.ml import (
     with_fold,
     with_side,
 )
+from verdant.ml.features import feature_stages
+from verdant.ml.tuning import BoostedPipeline, tune
 from verdant.plans import classify
 from verdant.schemas import MEASURES
 
@@ -220,3 +223,29 @@ def test_tuning_counts_classes_unknown_to_a_fold_as_wrong(spark):
     assert abs(result.mean_accuracy[0] - want) < 1e-9
     odd = spark.createDataFrame([(0.0, "new")], "x double, species string")
     assert result.best_model.transform(odd).count() == 1
+
+
+def test_a_cut_ensemble_equals_a_shorter_fit(spark, sf0001):
+    samples = spark.read.parquet(f"{sf0001}/flower_samples.parquet").dropna(subset=["species", *MEASURES])
+    rows = samples.where("species IN ('setosa', 'virginica', 'versicolor')").select("species", *MEASURES)
+    gbt = GBTClassifier(seed=42, maxDepth=2)
+    stages = [*feature_stages("species", MEASURES), OneVsRest(classifier=gbt)]
+    maps = [{gbt.maxIter: n, gbt.stepSize: 0.2} for n in (2, 4)]
+    shared = dict(BoostedPipeline(stages=stages).fitMultiple(rows, maps))
+    for i, params in enumerate(maps):
+        alone = Pipeline(stages=stages).fit(rows, params)
+        assert [m.getNumTrees for m in shared[i].stages[-1].models] == [params[gbt.maxIter]] * 3
+        got, want = (
+            [tuple(r["rawPrediction"]) for r in m.transform(rows.coalesce(1)).select("rawPrediction").collect()]
+            for m in (shared[i], alone)
+        )
+        assert np.allclose(got, want)
+
+
+def test_boosted_search_refits_the_best(spark, sf0001):
+    samples = spark.read.parquet(f"{sf0001}/flower_samples.parquet").dropna(subset=["species", *MEASURES])
+    rows = samples.where("species IN ('setosa', 'virginica')").select("species", *MEASURES)
+    found = tune(rows, "ovr_gbt", {"maxDepth": [1, 2], "maxIter": [1, 3]}, "species", MEASURES, n_folds=2)
+    assert len(found.mean_accuracy) == 4 and min(found.mean_accuracy) > 0.9
+    trees = found.candidates[found.best_index]["maxIter"]
+    assert all(m.getNumTrees == trees for m in found.best_model.stages[-2].models)
