@@ -49,19 +49,29 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones.
+
+    Documents are told apart by id and text, so one that shares its id with a
+    removed document stays. Of rows equal in both, one stays.
+    """
     linked = similar_sets.link_similar_texts(docs)
+    key = ["doc_id", "text_hash"]
     marks = stored(
-        linked.groupBy("doc_id")
-        .agg(F.max(F.col("doc_id") != F.col("component_id")).alias("similar"), F.count("*").alias("rows"))
-        .where("similar or rows > 1"),
+        linked.groupBy(*key)
+        .agg(F.first("is_first").alias("is_first"), F.count("*").alias("rows"))
+        .where("not is_first or rows > 1"),
         "similar-documents",
     )
-    kept = docs.join(marks.where("similar"), "doc_id", "left_anti")
-    repeated = marks.where("not similar")
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+
+    def among(rows: DataFrame, how: str) -> DataFrame:
+        same = [keyed[c].eqNullSafe(rows[c]) for c in key]
+        return keyed.join(rows, same[0] & same[1], how)
+
+    kept = among(marks, "left_anti")
+    repeated = marks.where("is_first")
     if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+        kept = kept.unionByName(among(repeated, "left_semi").dropDuplicates(key))
     return kept.select(COLUMNS)
 
 

@@ -107,7 +107,10 @@ def test_similar_texts_equal_all_pairs(docs, rows):
                 if x and 100 * len(x & y) >= 80 * len(x | y):
                     label[a] = min(label[a], label[b])
     want = Counter((i, len(s), c) for (i, _), s, c in zip(rows, sets, label))
-    assert Counter(map(tuple, similar_sets.link_similar_texts(docs).collect())) == want
+    linked = similar_sets.link_similar_texts(docs)
+    assert Counter(map(tuple, linked.drop("text_hash", "is_first").collect())) == want
+    firsts = {r["doc_id"] for r in linked.where("is_first").collect()}
+    assert firsts == {r["component_id"] for r in linked.collect()}
 
 
 def test_common_lines_go_everywhere_or_stay_once(spark):
@@ -117,7 +120,15 @@ def test_common_lines_go_everywhere_or_stay_once(spark):
     assert [got[i]["kept_text"] for i in range(6)] == ["own 1", "\nown 2", "x", "", "", "own 2"]
     assert [got[i]["n_dropped"] for i in range(6)] == [1, 1, 1, 0, 0, 0]
     once = lines.drop_common_lines(df, min_docs=3, keep_first=True)
-    assert once.agg(F.sum("n_dropped")).first()[0] == 2
+    assert [r["doc_id"] for r in once.where("n_dropped = 0").orderBy("doc_id").collect()] == [0, 3, 4, 5]
+
+
+def test_first_of_many_documents_keeps_a_common_line(spark):
+    df = spark.range(200).selectExpr("id doc_id", "concat('shared\\n', id) text")
+    # Another text with the smallest id: only one of the two keeps the line.
+    df = df.union(spark.createDataFrame([(0, "shared\nother")], df.schema))
+    once = lines.drop_common_lines(df, min_docs=10, keep_first=True)
+    assert [r["doc_id"] for r in once.where("n_dropped = 0").collect()] == [0]
 
 
 def test_urls_get_the_longest_rule(spark):
@@ -231,6 +242,44 @@ def test_packing_keeps_every_token_in_its_place(docs, rows):
     assert len(placed) <= len(room)
 
 
+def test_texts_that_name_special_tokens_are_encoded_as_the_tokenizer_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = packing.Tokenizer.from_file(path)
+    encoder = packing.WordEncoder(open(path, encoding="utf-8").read())
+    for text in ["one <|endoftext|> two", "x<|EndOfText|>y", "<|startoftext|>", "a < b | c"]:
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _fewest_sequences(lengths: tuple[int, ...], capacity: int) -> int:
+    """By trying every sequence for every piece."""
+    states = {()}
+    for length in lengths:
+        states = {
+            tuple(sorted(r - length * (i == k) for i, r in enumerate(room) if i == k or r < capacity))
+            for room in ((*state, capacity) for state in states)
+            for k in range(len(room))
+            if room[k] >= length
+        }
+    return min(map(len, states))
+
+
+def test_packing_takes_as_few_sequences_as_possible():
+    rng = random.Random(11)
+    # Best fit alone takes three sequences of ten for these.
+    assert [times for _, times in packing.fill_sequences({4: 2, 3: 4}, 10)] == [2]
+    for _ in range(60):
+        counts = Counter(rng.randint(3, 14) for _ in range(9))
+        plan = packing.fill_sequences(counts, 20)
+        used = Counter()
+        for filling, times in plan:
+            assert sum(k * n for k, n in filling.items()) <= 20
+            used.update({k: n * times for k, n in filling.items()})
+        assert used == counts
+        fewest = _fewest_sequences(tuple(counts.elements()), 20)
+        assert sum(times for _, times in plan) == fewest
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, f"s{i % 4}" if i % 4 else None, "w " * (1 + i % 7 * (1 + i % 4))) for i in range(2000)]
     df = spark.createDataFrame([*rows, (3, "s3", None)], "doc_id long, source string, text string")

@@ -39,6 +39,9 @@ def ngrams(text: str) -> np.ndarray:
     codes = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     # ASCII characters before "a" are digits, white space and punctuation.
     letter = (codes > 0xBF) | ((codes >= 97) & (codes <= 122))
+    if not letter.any():
+        # The only other letters: the ordinal signs and the micro sign.
+        letter = np.isin(codes, [0xAA, 0xB5, 0xBA])
     codes = np.where(letter, codes, np.uint32(32))
     if len(codes) < 3:
         codes = np.concatenate([codes, np.full(3 - len(codes), 32, dtype=np.uint32)])

@@ -44,7 +44,7 @@ class LineRuns:
         self.levels: list[list[DataFrame]] = [[]]
 
     def add(self, batch: DataFrame) -> None:
-        """Add a batch: one row (``key``, ``n_docs``, ``first_doc``) per key."""
+        """Add a batch: one row (``key``, ``n_docs``) per key."""
         if any(self.levels):
             batch = batch.join(self.common(), "key", "left_anti")
         level, run = 0, self._sorted_run(batch)
@@ -57,10 +57,9 @@ class LineRuns:
         self.levels[level].append(run)
 
     def common(self) -> DataFrame:
-        """Every key that at least ``min_docs`` documents of the batches so far
-        hold, with the first of them."""
+        """Every key that at least ``min_docs`` documents of the batches so far hold."""
         runs = [run for level in self.levels for run in level]
-        return _summed(runs).where(F.col("n_docs") >= self.min_docs).select("key", "first_doc")
+        return _summed(runs).where(F.col("n_docs") >= self.min_docs).select("key")
 
     def _sorted_run(self, keys: DataFrame) -> DataFrame:
         return stored(keys.sortWithinPartitions("key"), "line-run")
@@ -70,9 +69,7 @@ def _summed(runs: list[DataFrame]) -> DataFrame:
     rows = runs[0]
     for run in runs[1:]:
         rows = rows.unionByName(run)
-    return rows.groupBy("key").agg(
-        F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc")
-    )
+    return rows.groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
 
 
 def drop_common_lines(
@@ -103,16 +100,24 @@ def drop_common_lines(
             .select("_id", F.explode(F.array_distinct("keys")).alias("key"))
             .where(F.col("key").isNotNull())
             .groupBy("key")
-            .agg(F.count(F.lit(1)).alias("n_docs"), F.min("_id").alias("first_doc"))
+            .agg(F.count(F.lit(1)).alias("n_docs"))
         )
     common = stored(runs.common(), "common-lines")
 
     lines = keys.select("_id", "_th", F.posexplode("keys").alias("pos", "key"))
-    drop = F.col("first_doc_known") if not keep_first else (
-        F.col("first_doc_known") & ~F.col("_id").eqNullSafe(F.col("first_doc"))
-    )
+    drop = F.col("first").isNotNull()
+    if keep_first:
+        # Documents without an id come last; a text hash tells equal ids apart.
+        document_order = F.struct(F.col("_id").isNull(), "_id", "_th")
+        common = stored(
+            broadcast_join(lines, common, "key").groupBy("key").agg(F.min(document_order).alias("first")),
+            "first-holders",
+        )
+        drop = drop & (F.col("first") != document_order)
+    else:
+        common = common.withColumn("first", F.lit(True))
     flags = (
-        broadcast_join(lines, common.withColumn("first_doc_known", F.lit(True)), "key", "left")
+        broadcast_join(lines, common, "key", "left")
         .groupBy("_id", "_th")
         .agg(F.collect_set(F.struct("pos", F.coalesce(drop, F.lit(False)).alias("drop"))).alias("f"))
         .where(F.exists("f", lambda x: x["drop"]))

@@ -3,20 +3,21 @@
 Documents are cut into pieces of at most one sequence. How well pieces fit
 together depends on their lengths alone, so the packing is solved on the number
 of pieces of each length, a table no longer than a sequence whatever the size
-of the corpus. Around the largest remaining length, a branch-and-bound search
-finds the filling with the least waste, and that filling is repeated as often
-as the counts allow. The pieces then look up their places by their rank among
-those of equal length.
+of the corpus. A branch-and-bound search completes the sequence of the longest
+piece left, repeats that filling as often as the counts allow, and goes on with
+the next longest. The pieces then look up their places by their rank among those
+of equal length.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import struct
 import zlib
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 from unicodedata import is_normalized
@@ -31,8 +32,8 @@ from tokenizers import Tokenizer
 from verdant.llm.storage import stored
 from verdant.operators.joins import broadcast_join
 
-# Steps of the search for one filling; the best one found so far is used then.
-SEARCH_STEPS = 2_000
+# Branches that the search for a better packing gives up before it ends.
+MAX_RETREATS = 1_000
 # Words whose ids a worker remembers; about 400 bytes each.
 REMEMBERED_WORDS = 200_000
 # White space to str.split but not to every tokenizer, and the one letter whose
@@ -55,8 +56,9 @@ class WordEncoder(dict):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        # The text of a special token is ordinary text inside a document.
-        self.tokenizer.encode_special_tokens = True
+        # A text that names an added token, such as an end mark, is encoded whole.
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or "(?!)", re.IGNORECASE)
         probe = self._encode_whole("Three \n  wörds, ONE?! tail")
         words = ["three", "wörds", ",", "one", "?!", "tail"]
         self.by_word = probe == b"".join(map(self._encode_whole, words))
@@ -89,7 +91,12 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, four bytes an id."""
-        if not self.by_word or _CONTEXT.search(text) or not is_normalized("NFC", text):
+        if (
+            not self.by_word
+            or _CONTEXT.search(text)
+            or self.added.search(text)
+            or not is_normalized("NFC", text)
+        ):
             return self._encode_whole(text)
         return b"".join(map(self.__getitem__, text.lower().split()))
 
@@ -145,61 +152,151 @@ def cut_into_pieces(
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def best_filling(
-    lengths: Sequence[int], counts: Counter, space: int, deep: bool = True
-) -> list[int]:
-    """Lengths that fill ``space`` with the least waste found.
+def fillings(
+    counts: Counter, largest: int, capacity: int, most_waste: int
+) -> Iterator[tuple[int, Counter | None]]:
+    """Every filling around a piece of length ``largest``, with its waste.
 
-    ``lengths`` is sorted and holds the keys of ``counts``. Each branch takes
-    the longest piece that still fits first, so the first leaf is the best-fit
-    filling, and a filling that a longer piece would improve is never kept. A
-    branch ends as soon as nothing is wasted. Unless ``deep``, the first leaf is
-    the answer.
+    The least waste comes first and, for equal waste, the longest pieces. A
+    filling that another one dominates comes as None.
+    ``reach[i]`` has a bit for each total that the first ``i`` chunks can make,
+    so the search takes no step that can't end in a wanted total. A chunk is a
+    number of equal pieces; powers of two keep the chunks of a length few.
     """
-    best: list[int] = []
-    least, steps = space, 0
-
-    def search(space: int, top: int, chosen: list[int]) -> None:
-        nonlocal best, least, steps
-        if space < least:
-            best, least = chosen[:], space
-        i = bisect_right(lengths, space, 0, top) - 1
-        while i >= 0 and least and steps < SEARCH_STEPS:
-            steps += 1
-            length = lengths[i]
-            fits = min(counts[length] - chosen.count(length), space // length)
-            if fits > 0:
-                chosen.append(length)
-                search(space - length, i + 1, chosen)
-                chosen.pop()
-                if not deep:
-                    return
-            i -= 1
-
-    search(space, len(lengths), [])
-    return best
+    space = capacity - largest
+    short = sorted(k for k in counts if k <= space)
+    # The longest pieces and one or two more often leave no waste, in no need of a table.
+    filling, rest = Counter([largest]), space
+    for length in reversed(short):
+        times = min(counts[length] - filling[length], (rest - short[-1]) // length)
+        if times > 0:
+            filling[length] += times
+            rest -= length * times
+        elif rest < short[-1] + length:
+            break
+    for length in reversed(short):
+        if length == rest or rest - length in counts:
+            last = filling + Counter(k for k in (length, rest - length) if k)
+            if all(counts[k] >= n for k, n in last.items()):
+                yield 0, last
+                break
+    lengths, numbers, reach, within = [], [], [1], (2 << space) - 1
+    for length in short:
+        copies, n = min(counts[length] - (length == largest), space // length), 1
+        while copies > 0:
+            n = min(n, copies)
+            lengths.append(length)
+            numbers.append(n)
+            known = reach[-1]
+            reach.append(known if known == within else (known | known << length * n) & within)
+            copies, n = copies - n, 2 * n
+    for waste in range(min(most_waste, space) + 1):
+        stack = [(len(lengths), space - waste, ())] if reach[-1] >> (space - waste) & 1 else []
+        while stack:
+            i, rest, chosen = stack.pop()
+            if not rest:
+                filling = Counter([largest])
+                for k in chosen:
+                    filling[lengths[k]] += numbers[k]
+                yield waste, None if _dominated(filling, largest, counts, waste) else filling
+                continue
+            i = min(i, bisect_right(lengths, rest)) - 1
+            size = lengths[i] * numbers[i]
+            if reach[i] >> rest & 1:
+                stack.append((i, rest, chosen))
+            if size <= rest and reach[i] >> (rest - size) & 1:
+                stack.append((i, rest - size, (*chosen, i)))
+
+
+def _dominated(filling: Counter, largest: int, counts: Counter, waste: int) -> bool:
+    """Whether a piece left out could replace one or two shorter ones.
+
+    The shorter pieces fit wherever the longer one would have gone.
+    """
+    filling = filling - Counter([largest])
+    kinds = sorted(filling)
+    ones = {(k, k + 1) for k in kinds}
+    twos = {(a + b, a + b) for a in kinds for b in kinds if a < b or a == b and filling[a] > 1}
+    return any(
+        counts[length] - (length == largest) > filling[length]
+        for total, low in ones | twos
+        for length in range(low, total + waste + 1)
+    )
 
 
-def fill_sequences(
-    counts: dict[int, int], capacity: int, deep: bool = True
-) -> list[tuple[list[int], int]]:
-    """Fillings and how often each is used, until every piece has a place."""
-    left = Counter(counts)
+def best_fit(counts: Counter, capacity: int) -> list[tuple[Counter, int]]:
+    """Fillings and their uses, always adding the longest piece that fits."""
+    left, plan = Counter(counts), []
     lengths = sorted(left)
-    fillings = []
     while lengths:
-        largest = lengths[-1]
-        left[largest] -= 1
-        filling = [largest, *best_filling(lengths, left, capacity - largest, deep)]
-        left[largest] += 1
-        uses = Counter(filling)
-        times = min(left[length] // n for length, n in uses.items())
-        fillings.append((filling, times))
-        for length, n in uses.items():
-            left[length] -= n * times
-            if not left[length]:
-                lengths.remove(length)
-    return fillings
+        filling, space, at = Counter(), capacity, len(lengths)
+        while at := bisect_right(lengths, space, 0, at):
+            length = lengths[at - 1]
+            filling[length] = min(left[length], space // length)
+            space -= length * filling[length]
+            at -= 1
+        plan.append((filling, _use(left, filling)))
+        lengths = [length for length in lengths if left[length]]
+    return plan
+
+
+def _use(left: Counter, filling: Counter, most: int | None = None) -> int:
+    """Take ``filling`` from ``left`` as often as it can be had; the number of times."""
+    times = min(left[length] // n for length, n in filling.items())
+    times = times if most is None else min(times, most)
+    for length, n in filling.items():
+        left[length] -= n * times
+        if not left[length]:
+            del left[length]
+    return times
+
+
+def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """Fillings and how often each is used, until every piece has a place.
+
+    Branch and bound: best fit is the first incumbent. Each branch fills the
+    sequence of the longest piece left, in every undominated way, and ends when
+    it has wasted so much that it can't use fewer sequences than the incumbent.
+    The search is over when the incumbent wastes less than one sequence, or
+    after ``MAX_RETREATS`` branches were given up; the incumbent is the answer.
+    """
+    total = sum(length * n for length, n in counts.items())
+    best = best_fit(Counter(counts), capacity)
+    fewest = sum(times for _, times in best)
+    left, wasted, retreats = Counter(counts), 0, 0
+    # Per open branch: its other fillings, and the filling in use.
+    branches: list[list] = []
+    while (fewest - 1) * capacity >= total and retreats < MAX_RETREATS:
+        if left:
+            largest = max(left)
+            spare = (fewest - 1) * capacity - total - wasted
+            branches.append([fillings(left, largest, capacity, spare), None])
+        else:
+            best = [use for _, use in branches]
+            fewest = sum(times for _, times in best)
+        while branches:
+            ways, use = branches[-1]
+            if use:
+                filling, times = use
+                wasted -= times * (capacity - sum(k * n for k, n in filling.items()))
+                for length, n in filling.items():
+                    left[length] += n * times
+                branches[-1][1] = None
+                retreats += 1
+            waste, filling = next(ways, (math.inf, None))
+            while filling is None and waste < math.inf and retreats < MAX_RETREATS:
+                retreats += 1
+                waste, filling = next(ways, (math.inf, None))
+            spare = (fewest - 1) * capacity - total - wasted
+            if filling is not None and waste <= spare:
+                times = _use(left, filling, spare // waste if waste else None)
+                wasted += waste * times
+                branches[-1][1] = (filling, times)
+                break
+            branches.pop()
+        else:
+            break
+    return best
 
 
 def pack_documents(
@@ -227,11 +324,9 @@ def pack_documents(
     # A slot takes ``times`` pieces of one length, each into the next sequence.
     taken: Counter = Counter()
     slots, sequence = [], 0
-    # Best fit alone is the incumbent that the search has to beat.
-    plans = [fill_sequences(counts, capacity, deep) for deep in (True, False)]
-    for filling, times in min(plans, key=lambda plan: sum(times for _, times in plan)):
+    for filling, times in fill_sequences(counts, capacity):
         offset = 0
-        for length in filling:
+        for length in filling.elements():
             slots.append((length, taken[length], sequence, offset))
             taken[length] += times
             offset += length

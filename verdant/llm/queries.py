@@ -115,7 +115,9 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document: five words, similarity 0.8."""
     docs = read_table(spark, data_dir, "documents")
-    return similar_sets.link_similar_texts(docs, percent=80, words=5)
+    return similar_sets.link_similar_texts(docs, percent=80, words=5).select(
+        "doc_id", "n_shingles", "component_id"
+    )
 
 
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,11 +192,14 @@ def _rare_signatures(docs: DataFrame, percent: int, words: int) -> DataFrame:
 
 
 def link_similar_texts(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``text_hash`` and ``is_first``
+    of every row of ``docs``.
 
     Two texts link when the sets of their shingles of ``words`` words have at
     least ``percent`` hundredths of their union in common. ``component_id`` is
-    the smallest id that a text reaches over links, its own included.
+    the smallest id that a text reaches over links, its own included. The text
+    with that id ``is_first``; of several texts with it, the one with the smallest
+    ``text_hash`` (``xxhash64`` of the text).
 
     Null texts and texts without words have no shingle and link with nothing.
     Texts with equal sets link, repeated rows too. Columns other than
@@ -217,20 +220,26 @@ def link_similar_texts(docs: DataFrame, percent: int = 80, words: int = 5) -> Da
         hashed.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, node long"),
         "shingle-sets",
     )
+    # Rows without an id come last.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     nodes = (
         sets.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.min("text_hash").alias("text_hash"))
+        .agg(F.min(order).alias("first"), F.min("text_hash").alias("text_hash"))
     )
     signatures = stored(_rare_signatures(docs, percent, words), "signatures")
     classes = _similar_nodes(hashed, nodes, signatures, percent, words)
     labelled = nodes.join(classes, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = stored(labelled.join(smallest, "component").select("node", "component_id"), "classes")
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    found = stored(labelled.drop("first").join(smallest, "component").select("node", "first"), "classes")
     return sets.join(found, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        "text_hash",
+        F.coalesce(F.col("first") == order, F.lit(True)).alias("is_first"),
     )
 
 
