@@ -25,7 +25,15 @@ from verdant.operators import (
     with_positions,
 )
 from verdant.operators.quality import merge_latest, read_latest
-from verdant.sources import preview_csv, read_csv, read_format, write_format, write_partitioned
+from verdant.sources import (
+    preview_csv,
+    read_csv,
+    read_format,
+    read_partition,
+    read_partitioned,
+    write_format,
+    write_partitioned,
+)
 
 
 def rows(df):
@@ -298,3 +306,14 @@ def test_merge_refuses_another_bucket_count(spark, scratch_dir):
     with pytest.raises(ValueError):
         merge_latest(spark, batch, f"{scratch_dir}/t", "id", "version", n_buckets=8)
     assert read_latest(spark, f"{scratch_dir}/t").count() == 100
+
+
+def test_partition_values_read_back_unchanged(spark, scratch_dir):
+    values = [None, "", " ", "\u0001", "\u0001x", "a", "A", "a/b=c%", "7"]
+    df = spark.createDataFrame(list(enumerate(values)), "id long, kind string")
+    write_partitioned(df, f"{scratch_dir}/kinds", "kind")
+    back = read_partitioned(spark, f"{scratch_dir}/kinds", df.schema, "kind")
+    assert sorted(map(tuple, back.collect())) == list(enumerate(values))
+    for i, value in enumerate(values[1:], 1):
+        one = read_partition(spark, f"{scratch_dir}/kinds", df.schema, "kind", value)
+        assert [tuple(r) for r in one.collect()] == [(i, value)]

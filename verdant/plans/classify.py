@@ -38,7 +38,7 @@ from verdant.ml.models import PREDICTED, has_probability, scoring_stages, traini
 from verdant.operators import persisted
 from verdant.schemas import MEASURES
 from verdant.session import fresh_dir
-from verdant.sources import write_partitioned
+from verdant.sources import read_partitioned, write_partitioned
 from verdant.tables import read_table
 
 KEYS = ["sample_id", "received_at"]
@@ -577,4 +577,5 @@ def score_saved_model(
     samples = read_table(spark, data_dir, "flower_samples")
     scored = score(model, samples, MEASURES, KEYS)
     write_partitioned(scored, out, PREDICTED)
-    return spark.read.parquet(out).select(*KEYS, PREDICTED, "probability")
+    stored = read_partitioned(spark, out, scored.schema, PREDICTED)
+    return stored.select(*KEYS, PREDICTED, "probability")

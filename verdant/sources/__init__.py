@@ -9,6 +9,7 @@ from verdant.sources.files import (
     read_csv,
     read_format,
     read_partition,
+    read_partitioned,
     schema_report,
     write_format,
     write_partitioned,
@@ -25,6 +26,7 @@ __all__ = [
     "read_format",
     "read_jdbc_ranges",
     "read_partition",
+    "read_partitioned",
     "schema_report",
     "write_format",
     "write_jdbc",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,16 @@ def preview_csv(
     return first, schema_report(spark, df)
 
 
+# Spark stores an empty partition value as null. An empty text, and for
+# uniqueness every text that starts with this mark, gets it in front.
+EMPTY_MARK = "\u0001"
+
+
+def _folder_value(key: Column) -> Column:
+    marked = (key == "") | key.startswith(EMPTY_MARK)
+    return F.when(marked, F.concat(F.lit(EMPTY_MARK), key)).otherwise(key)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -157,7 +167,9 @@ def write_partitioned(
     spread: str = "rebalance",
     **options: str,
 ) -> None:
-    """Write one folder per value of ``key`` (null gets its own folder).
+    """Write one folder per value of ``key``; null and empty text get their own.
+
+    ``read_partitioned`` gives every value back as it was.
 
     ``spread`` decides how rows reach the writers:
 
@@ -170,6 +182,8 @@ def write_partitioned(
     - ``"as_is"``: no shuffle; each task writes one file per value it holds,
       which suits input already spread over a modest number of partitions.
     """
+    if isinstance(df.schema[key].dataType, T.StringType):
+        df = df.withColumn(key, _folder_value(F.col(key)))
     if spread == "rebalance":
         shaped = df.hint("rebalance", key)
     elif spread == "as_is":
@@ -179,6 +193,15 @@ def write_partitioned(
     write_format(shaped, fmt, path, partition_by=[key], **options)
 
 
+def read_partitioned(
+    spark: SparkSession, path: str, schema: T.StructType, key: str, fmt: str = "parquet"
+) -> DataFrame:
+    """All rows of a layout that ``write_partitioned`` wrote, for a text ``key``."""
+    value = F.col(key)
+    plain = F.when(value.startswith(EMPTY_MARK), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+    return read_format(spark, fmt, path, schema=schema).withColumn(key, plain)
+
+
 def read_partition(
     spark: SparkSession,
     path: str,
@@ -192,4 +215,5 @@ def read_partition(
     The equality on the partition column becomes a partition filter, so only
     that value's folder is listed and read.
     """
-    return read_format(spark, fmt, path, schema=schema).where(F.col(key) == value)
+    rows = read_format(spark, fmt, path, schema=schema)
+    return rows.where(F.col(key) == _folder_value(F.lit(value))).withColumn(key, F.lit(value))
