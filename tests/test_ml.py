@@ -15,7 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from verdant.ml import (
+    OneVsRestBoostClassifier,
     SoftmaxBoostClassifier,
+    family_estimator,
     fit_classifier,
     multiclass_metrics,
     quantile_cuts,
@@ -24,7 +26,7 @@ from verdant.ml import (
     with_side,
 )
 from verdant.ml.features import feature_stages
-from verdant.ml.tuning import BoostedPipeline, tune
+from verdant.ml.tuning import BoostedPipeline, first_trees, tune
 from verdant.plans import classify
 from verdant.schemas import MEASURES
 
@@ -145,6 +147,39 @@ def test_booster_learns_saves_and_reloads(spark, scratch_dir):
     assert before == after
 
 
+def _jobs(spark, group: str, fit) -> int:
+    spark.sparkContext.setJobGroup(group, group)
+    fit()
+    count = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return count
+
+
+@pytest.mark.parametrize("family", ["ovr_gbt", "softmax_boost"])
+def test_a_boosting_round_runs_one_job_per_level(spark, family):
+    data = _toy(spark)
+    rounds, depth = ("maxIter" if family == "ovr_gbt" else "numRounds"), 2
+    few, many = (
+        _jobs(spark, f"{family}-{n}", lambda: family_estimator(family, 3, 2, {rounds: n, "maxDepth": depth}).fit(data))
+        for n in (1, 4)
+    )
+    assert many - few <= 3 * depth
+
+
+def test_one_vs_rest_trees_match_mllib(spark):
+    data = _toy(spark).selectExpr("round(a) AS a", "round(b) AS b", "label")
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(data)
+    mine = OneVsRestBoostClassifier(maxIter=5, maxDepth=2, stepSize=0.2).fit(data)
+    gbt = GBTClassifier(maxIter=5, maxDepth=2, stepSize=0.2)
+    theirs = OneVsRest(classifier=gbt).fit(data)
+    columns = ["a", "b", "label", vector_to_array("rawPrediction").alias("m")]
+    got, want = (
+        np.array([r["m"] for r in m.transform(data.coalesce(1)).select(*columns).collect()]) for m in (mine, theirs)
+    )
+    # Both give the margin of each class.
+    assert np.allclose(got, want, atol=1e-6)
+
+
 def test_metrics_match_mllib(spark):
     rows = [(0.0, 0.0)] * 5 + [(0.0, 1.0)] * 2 + [(1.0, 1.0)] * 4 + [(2.0, 0.0)] * 3 + [(2.0, 2.0)]
     df = spark.createDataFrame(rows, "label double, prediction double")
@@ -242,6 +277,16 @@ def test_a_cut_ensemble_equals_a_shorter_fit(spark, sf0001):
         assert np.allclose(got, want)
 
 
+def test_cut_one_vs_rest_trees_equal_a_shorter_fit(spark):
+    data = _toy(spark)
+    long, short = (OneVsRestBoostClassifier(maxIter=n, maxDepth=2).fit(data) for n in (5, 2))
+    got, want = (
+        [tuple(r[0]) for r in m.transform(data).select("rawPrediction").collect()]
+        for m in (first_trees(long, 2), short)
+    )
+    assert np.allclose(got, want)
+
+
 def test_boosted_search_refits_the_best(spark, sf0001):
     samples = spark.read.parquet(f"{sf0001}/flower_samples.parquet").dropna(subset=["species", *MEASURES])
     rows = samples.where("species IN ('setosa', 'virginica')").select("species", *MEASURES)

@@ -2,7 +2,12 @@
 scoring, evaluation and tuning. Only model-sized data (class lists, moments,
 histograms, metrics) ever reaches the driver."""
 
-from verdant.ml.boost import SoftmaxBoostClassifier, SoftmaxBoostModel
+from verdant.ml.boost import (
+    OneVsRestBoostClassifier,
+    OneVsRestBoostModel,
+    SoftmaxBoostClassifier,
+    SoftmaxBoostModel,
+)
 from verdant.ml.evaluate import accuracy, confusion_counts, multiclass_metrics
 from verdant.ml.external import best_class, external_scores, linear_scorer
 from verdant.ml.features import complete_rows, feature_stages, fit_features, quantile_cuts
@@ -19,6 +24,8 @@ from verdant.ml.tuning import TuningResult, correct_rate, tune
 
 __all__ = [
     "FAMILIES",
+    "OneVsRestBoostClassifier",
+    "OneVsRestBoostModel",
     "SoftmaxBoostClassifier",
     "SoftmaxBoostModel",
     "TuningResult",
