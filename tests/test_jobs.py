@@ -10,8 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import support
-from verdant.plans import compaction, forecasts, history
+from verdant.plans import compaction, forecasts, history, reports
 from verdant.schemas import FLOWER_SAMPLES, HOUSING_TRACTS
+from verdant.sources import read_csv, read_format
 
 
 def test_history_rebuilds_the_table_of_a_moment(spark, odd, duck_odd, scratch_dir):
@@ -150,3 +151,15 @@ def test_saved_survival_model_scores_alike(spark, sf001, scratch_dir):
     again = PipelineModel.load(f"{scratch_dir}/m").transform(test)
     both = out.join(again.select("passenger_id", F.col("prediction").alias("again")), "passenger_id")
     assert both.where("prediction != again").count() == 0
+
+
+def test_report_text_copies_are_compressed_and_read_back(spark, sf0001, scratch_dir):
+    run = reports.run_species_report(spark, sf0001, scratch_dir)
+    stored = spark.read.parquet(run.parquet_path)
+    copies = {
+        "json": read_format(spark, "json", run.json_path, schema=stored.schema),
+        "csv": read_csv(spark, run.csv_path, schema=stored.schema, multiline=True),
+    }
+    for copy in copies.values():
+        assert all(f.endswith(".gz") for f in copy.inputFiles())
+        assert copy.exceptAll(stored).isEmpty() and stored.exceptAll(copy).isEmpty()

@@ -23,6 +23,10 @@ FROM {view}
 GROUP BY species, description
 """
 
+# Text repeats the lookup's descriptions on every row, so it is compressed. A
+# compressed file is read by one task, so each holds a bounded number of rows.
+TEXT_COPY_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
+
 
 @dataclass
 class SpeciesReport:
@@ -62,7 +66,7 @@ def run_species_report(
     write_format(joined, "parquet", paths["parquet"])
     stored = read_format(spark, "parquet", paths["parquet"], schema=schema)
     for fmt in ("csv", "json"):
-        write_format(stored, fmt, paths[fmt])
+        write_format(stored, fmt, paths[fmt], **TEXT_COPY_OPTIONS)
     stored.createOrReplaceTempView(view_name)
     averages = spark.sql(SPECIES_AVERAGES_QUERY.format(view=view_name))
     return SpeciesReport(
