@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -25,6 +26,8 @@ from verdant.operators import (
     with_positions,
 )
 from verdant.operators.quality import merge_latest, read_latest
+from verdant.plans.layout import run_layout_tuning
+from verdant.session import checkpoint_dir
 from verdant.sources import (
     preview_csv,
     read_csv,
@@ -209,6 +212,35 @@ def test_partitioned_layout_keeps_null_and_variants(spark, scratch_dir):
     assert only.count() == 1
 
 
+def test_unsorted_layout_keeps_every_row_of_many_values(spark, scratch_dir):
+    # More values than files may be open, in turns, all in one task.
+    df = spark.range(0, 600, 1, 1).select("id", F.concat(F.lit("v"), F.col("id") % 30).alias("v"))
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(open_files)
+    write_partitioned(df, f"{scratch_dir}/p", "v", spread="as_is")
+    assert spark.conf.get(open_files) == before
+    assert rows(read_partitioned(spark, f"{scratch_dir}/p", df.schema, "v")) == rows(df)
+
+
+def test_layout_run_stores_repeated_rows_small(spark, scratch_dir):
+    t0 = dt.datetime(2024, 1, 1)
+    samples = [(i, t0, 5.0, "setosa" if i % 2 else None) for i in range(20)]
+    schema = "sample_id bigint, received_at timestamp_ntz, sepal_length double, species string"
+    spark.createDataFrame(samples, schema).write.parquet(f"{scratch_dir}/flower_samples.parquet")
+    lookup = spark.createDataFrame([("setosa", "small")], "species string, description string")
+    lookup.write.parquet(f"{scratch_dir}/species_info.parquet")
+
+    def stored() -> int:
+        root = Path(checkpoint_dir(spark).removeprefix("file:"))
+        return sum(p.stat().st_size for p in root.rglob("*") if p.is_file())
+
+    before = stored()
+    run = run_layout_tuning(spark, scratch_dir, copies=10_000)
+    assert run.setosa_rows == 100_000
+    assert rows(run.report) == Counter([("setosa", "small", 100_000, 5.0), (None, None, 100_000, 5.0)])
+    assert stored() - before < 1_000_000
+
+
 def test_merge_latest_is_idempotent_and_order_free(spark, scratch_dir):
     schema = "k bigint, v string, at timestamp_ntz"
     t0 = dt.datetime(2024, 1, 1)

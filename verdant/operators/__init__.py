@@ -11,7 +11,7 @@ from verdant.operators.joins import (
     split_heavy_join,
     write_bucketed,
 )
-from verdant.operators.layout import cut_lineage, partition_profile, persisted
+from verdant.operators.layout import cut_lineage, cut_lineage_columnar, partition_profile, persisted
 from verdant.operators.quality import (
     classify_measurements,
     clean_label,
@@ -27,6 +27,7 @@ __all__ = [
     "classify_measurements",
     "clean_label",
     "cut_lineage",
+    "cut_lineage_columnar",
     "first_failed_rule",
     "fits_broadcast",
     "heavy_keys",
