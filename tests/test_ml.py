@@ -26,7 +26,7 @@ from verdant.ml import (
     with_side,
 )
 from verdant.ml.features import feature_stages
-from verdant.ml.tuning import BoostedPipeline, first_trees, tune
+from verdant.ml.tuning import WEIGHT, BoostedPipeline, each_row, first_trees, tune, weighted_rows
 from verdant.plans import classify
 from verdant.schemas import MEASURES
 
@@ -260,6 +260,16 @@ def test_tuning_counts_classes_unknown_to_a_fold_as_wrong(spark):
     assert result.best_model.transform(odd).count() == 1
 
 
+def test_weighted_rows_stand_for_all_rows(spark):
+    # One row occurs more often than copies are made at once.
+    df = spark.range(25_003).select(F.when(F.col("id") > 2, 1.5).alias("x"), F.lit("a").alias("species"))
+    weighted = weighted_rows(df)
+    assert {(r["x"], r[WEIGHT]) for r in weighted.collect()} == {(None, 3), (1.5, 25_000)}
+    back = each_row(weighted)
+    assert back.columns == df.columns
+    assert back.groupBy("x").count().orderBy("x").collect() == df.groupBy("x").count().orderBy("x").collect()
+
+
 def test_a_cut_ensemble_equals_a_shorter_fit(spark, sf0001):
     samples = spark.read.parquet(f"{sf0001}/flower_samples.parquet").dropna(subset=["species", *MEASURES])
     rows = samples.where("species IN ('setosa', 'virginica', 'versicolor')").select("species", *MEASURES)
