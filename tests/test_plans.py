@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests import support
-from verdant.plans import aggregates, classify, columns, io, joins, layout, ordering
+from verdant.plans import aggregates, classify, columns, io, joins, layout, monitoring, ordering
 
 
 def test_broadcast_join_keeps_the_large_side_in_place(spark, sf001):
@@ -88,3 +88,10 @@ def test_split_reads_only_keys_and_covers_every_row(spark, sf001):
         F.countDistinct("side").alias("n")
     )
     assert per_key.where(F.col("n") > 1).count() == 0
+
+
+def test_profile_counts_the_values_of_one_column_at_a_time(spark, sf001):
+    plan = support.plan_text(monitoring.table_profile_job(spark, sf001))
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert schemas and all(s.count(":") == 1 for s in schemas)
+    assert "Generate" not in plan

@@ -206,48 +206,42 @@ FROM kinds LEFT JOIN medians USING (kind)
 UNIT_ERRORS_SQL = _unit_errors_sql()
 
 
-def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """Nulls, distinct values, ranges, mean and text lengths of every column.
+def profile_column(df: DataFrame, table_name: str, field: T.StructField) -> DataFrame:
+    """Nulls, distinct values, range, mean and text lengths of one column.
 
-    All columns are counted in one pass: each row gives one cell per column,
-    equal cells are added up, and the profile is read off the distinct ones.
+    Equal values are counted first, and the profile is read off the distinct
+    ones. The result has one row, for an empty table too.
     """
-    spark = df.sparkSession
-    numbers = [f.name for f in df.schema if isinstance(f.dataType, T.NumericType)]
-    times = [f.name for f in df.schema if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))]
-    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
-    fractions = [f.name for f in df.schema if isinstance(f.dataType, T.FractionalType)]
-
-    def text(c: str) -> Column:
-        # Adding zero makes -0.0 and 0.0 one value.
-        return (F.col(f"`{c}`") + F.lit(0.0) if c in fractions else F.col(f"`{c}`")).cast("string")
-
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in df.columns])
-    counts = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    number = F.when(F.col("column_name").isin(numbers), F.col("value")).cast("double")
-    time = F.when(F.col("column_name").isin(times), F.col("value")).cast("timestamp_ntz")
-    length = F.when(F.col("column_name").isin(texts), F.length("value"))
-    known = F.when(F.col("value").isNotNull(), F.col("n"))
-    profile = counts.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+    is_text, is_number = (isinstance(field.dataType, t) for t in (T.StringType, T.NumericType))
+    is_time = isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType))
+    counts = df.select(F.col(f"`{field.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(None)
+    number = (F.col("value") if is_number else none).cast("double")
+    time = (F.col("value") if is_time else none).cast("timestamp_ntz")
+    length = (F.length("value") if is_text else none).cast("int")
+    return counts.agg(
+        F.lit(table_name).alias("table_name"),
+        F.lit(field.name).alias("column_name"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
         F.count("value").alias("n_distinct"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
-        F.try_divide(F.sum(number * F.col("n")), F.sum(F.when(number.isNotNull(), known))).alias("mean_value"),
+        F.try_divide(F.sum(number * F.col("n")), F.sum(F.when(number.isNotNull(), F.col("n")))).alias("mean_value"),
         F.min(length).alias("min_length"),
         F.max(length).alias("max_length"),
         F.min(time).alias("min_time"),
         F.max(time).alias("max_time"),
     )
-    # An empty table still has its columns.
-    names = spark.createDataFrame([(table_name, c) for c in df.columns], "table_name string, column_name string")
-    return names.join(profile, "column_name", "left").select(
-        "table_name",
-        "column_name",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_null", "n_distinct")],
-        *["min_value", "max_value", "mean_value", "min_length", "max_length", "min_time", "max_time"],
-    )
+
+
+def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """``profile_column`` of every column, one row each.
+
+    Each column is read and counted by itself in its own type, so a task holds
+    the distinct values of one column and not those of the whole table.
+    """
+    return reduce(DataFrame.unionByName, [profile_column(df, table_name, f) for f in df.schema])
 
 
 def table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
