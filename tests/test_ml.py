@@ -297,6 +297,27 @@ def test_cut_one_vs_rest_trees_equal_a_shorter_fit(spark):
     assert np.allclose(got, want)
 
 
+def test_candidates_grow_together_as_they_would_alone(spark):
+    data = _toy(spark)
+    gbt = OneVsRestBoostClassifier(maxIter=3)
+    maps = [
+        {gbt.maxDepth: depth, gbt.maxIter: n, gbt.stepSize: step}
+        for depth, n, step in [(1, 3, 0.2), (3, 2, 0.2), (3, 3, 0.1), (2, 3, 0.2)]
+    ]
+    search = BoostedPipeline(stages=[gbt])
+    together = dict(search.fitMultiple(data, maps))
+    for i, params in enumerate(maps):
+        alone = gbt.fit(data, params)
+        got, want = (
+            [tuple(r[0]) for r in m.transform(data).select("rawPrediction").collect()] for m in (together[i], alone)
+        )
+        assert np.allclose(got, want)
+        assert [m.getNumTrees for m in together[i].stages[-1].models] == [params[gbt.maxIter]] * 3
+    # Further candidates take no further passes over the rows.
+    deepest = _jobs(spark, "one-candidate", lambda: list(search.fitMultiple(data, maps[2:3])))
+    assert _jobs(spark, "all-candidates", lambda: list(search.fitMultiple(data, maps))) == deepest
+
+
 def test_boosted_search_refits_the_best(spark, sf0001):
     samples = spark.read.parquet(f"{sf0001}/flower_samples.parquet").dropna(subset=["species", *MEASURES])
     rows = samples.where("species IN ('setosa', 'virginica')").select("species", *MEASURES)
